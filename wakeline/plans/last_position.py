@@ -46,10 +46,13 @@ def build_last_position(staged: DataFrame, path: str) -> None:
     write_unpartitioned(last_position(staged), path, ["user_id"])
 
 
-def refresh_last_position(spark: SparkSession, staged: DataFrame, path: str) -> None:
-    """Aggregate staged rows at or after the newest last_seen_at; replace those vessels."""
-    mark = None
-    if table_exists(spark, path):
+def refresh_last_position(spark: SparkSession, staged: DataFrame, path: str,
+                          mark=None) -> None:
+    """Aggregate staged rows at or after the newest last_seen_at; replace those vessels.
+
+    ``mark`` may be passed when the caller tracks the newest last_seen_at.
+    """
+    if mark is None and table_exists(spark, path):
         mark = high_water_mark(read_last_position(spark, path), "last_seen_at")
     if mark is None:
         build_last_position(staged, path)

@@ -22,7 +22,9 @@ from wakeline.operators.dedup import dedup_latest
 from wakeline.operators.upsert import anti_join, upsert, upsert_table
 from wakeline.schemas import RAW_COLUMNS, REPORT_KEY, STAGED_COLUMNS, STAGED_SCHEMA
 from wakeline.session import new_work_dir
-from wakeline.sources.tables import read_raw, read_table, table_exists, visible_at, write_partitioned
+from wakeline.sources.tables import (
+    read_raw, read_table, table_exists, visible_at, with_partition_keys, write_partitioned,
+)
 
 # Derived tables are partitioned by month, then by UTC day: an incremental
 # refresh rewrites the day(s) it touches, not the whole month.
@@ -73,8 +75,9 @@ def since_mark(df: DataFrame, mark: dt.datetime | None, column: str = "produced_
     return df.where(F.col(column) >= F.lit(mark))
 
 
-def read_staging(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
-    return read_table(spark, path, STAGED_SCHEMA, since=since)
+def read_staging(spark: SparkSession, path: str, since=None) -> DataFrame:
+    """The staging table, from ``since`` on if given (older day partitions are not listed)."""
+    return read_table(spark, path, STAGED_SCHEMA, since=since, partition_cols=STAGED_PARTITIONS)
 
 
 def build_staging(spark: SparkSession, raw: DataFrame, path: str) -> None:
@@ -92,21 +95,38 @@ def refresh_staging(spark: SparkSession, raw: DataFrame, path: str,
     missing or empty table means a full build.  ``mark`` may be passed when
     the caller already knows it (a schedule tracks it between runs).
     """
+    new_mark, slice_ = refresh_staging_slice(spark, raw, path, mark)
+    if slice_ is not None:
+        slice_.unpersist()
+    return new_mark
+
+
+def refresh_staging_slice(spark: SparkSession, raw: DataFrame, path: str,
+                          mark: dt.datetime | None = None):
+    """Like ``refresh_staging`` but also returns the staged slice, still persisted.
+
+    After the refresh the slice holds exactly the staged rows at or after the
+    previous mark, which is what a last-position refresh at that mark reads;
+    the caller unpersists it.  The slice is None after a full build.
+    """
     if mark is None and table_exists(spark, path):
         mark = high_water_mark(read_staging(spark, path))
     if mark is None:
         build_staging(spark, raw, path)
-        return high_water_mark(read_staging(spark, path))
+        return high_water_mark(read_staging(spark, path)), None
     slice_ = stage_reports(since_mark(raw, mark)).persist()
-    try:
-        summary = slice_.agg(F.max("produced_at").alias("m")).collect()[0]["m"]
-        if summary is None:
-            return mark
-        upsert_table(spark, path, slice_, REPORT_KEY, STAGED_COLUMNS, "produced_at",
-                     STAGED_PARTITIONS, ["user_id"])
-        return max(mark, summary)
-    finally:
-        slice_.unpersist()
+    # One small job gives both the partitions the slice touches and its newest time.
+    per_part = (with_partition_keys(slice_, "produced_at", STAGED_PARTITIONS)
+                .groupBy(*STAGED_PARTITIONS)
+                .agg(F.max("produced_at").alias("m"), F.count(F.lit(1)).alias("n")).collect())
+    if not per_part:
+        return mark, slice_
+    touched = [tuple(r[c] for c in STAGED_PARTITIONS) for r in per_part]
+    newest = max(r["m"] for r in per_part)
+    upsert_table(spark, path, slice_, REPORT_KEY, STAGED_COLUMNS, "produced_at",
+                 STAGED_PARTITIONS, ["user_id"], touched=touched,
+                 update_rows=sum(r["n"] for r in per_part))
+    return max(mark, newest), slice_
 
 
 # --------------------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,35 +49,96 @@ def visible_at(raw: DataFrame, as_of: str | None) -> DataFrame:
     return raw.where(F.col("consumed_at") < to_ts(as_of))
 
 
+def _as_datetime(value) -> dt.datetime:
+    if isinstance(value, dt.datetime):
+        return value
+    text = str(value)
+    fmt = "%Y-%m-%d %H:%M:%S.%f" if "." in text else "%Y-%m-%d %H:%M:%S"
+    return dt.datetime.strptime(text, fmt)
+
+
+def partition_value_text(col: str, value) -> str:
+    """How a partition value appears in its directory name."""
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return str(value)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               since: str | None = None, time_col: str = "produced_at",
-               month_col: str | None = "month") -> DataFrame:
+               since: str | dt.datetime | None = None, time_col: str = "produced_at",
+               partition_cols: Sequence[str] | None = None) -> DataFrame:
     """Scan a derived table, optionally only from ``since`` on.
 
-    A timestamp predicate alone yields no partition filter, so a bound on the
-    month partition column is added explicitly: whole months before ``since``
-    are pruned from the listing, row groups inside a month are skipped on
-    Parquet statistics.
+    With ``partition_cols`` (month, then UTC day of ``time_col``) only the
+    partition directories at or after ``since`` are listed and read; the
+    timestamp bound then skips Parquet row groups inside them.  Without, the
+    whole table is listed and the bound is applied as a filter.
     """
-    df = spark.read.parquet(path)
-    if since is not None:
-        bound = to_ts(since)
-        if month_col and month_col in df.columns:
-            df = df.where(F.col(month_col) >= month_key(bound))
-        if "day" in df.columns:
-            df = df.where(F.col("day") >= day_key(bound))
-        df = df.where(F.col(time_col) >= bound)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if since is None:
+        return spark.read.parquet(path).select(cols)
+    bound = _as_datetime(since)
+    if partition_cols:
+        lower = {"month": str(bound.year * 100 + bound.month), "day": bound.date().isoformat()}
+        keep = [p for p, vals in partition_dirs(spark, path, partition_cols)
+                if all((int(v) >= int(lower[c])) if c == "month" else (v >= lower[c])
+                       for c, v in zip(partition_cols, vals))]
+        df = read_partitions(spark, path, keep)
+        if df is None:
+            return spark.createDataFrame([], schema)
+    else:
+        df = spark.read.parquet(path)
+    return df.where(F.col(time_col) >= F.lit(bound)).select(cols)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def partition_dirs(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> list[tuple[str, tuple]]:
+    """List a table's partition directories as (path, values) without a Spark job.
+
+    Only directory names are listed (one call per partition level), so the
+    cost grows with the number of partitions, not files.
+    """
+    fs, root = _fs(spark, path)
+    level = [(root, ())]
+    for col in partition_cols:
+        nxt = []
+        for p, vals in level:
+            if not fs.exists(p):
+                continue
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith(col + "="):
+                    nxt.append((st.getPath(), vals + (name.split("=", 1)[1],)))
+        level = nxt
+    return [(p.toString(), vals) for p, vals in level]
+
+
+def read_partitions(spark: SparkSession, path: str, partition_paths: Sequence[str]) -> DataFrame | None:
+    """Read only the given partition directories of a table (partition columns kept)."""
+    if not partition_paths:
+        return None
+    return spark.read.option("basePath", path).parquet(*partition_paths)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True once a write committed into ``path``.
+
+    A static write leaves ``_SUCCESS``; a dynamic partition overwrite commits
+    only partition folders, so any visible entry also counts.
+    """
+    fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return False
-    # A table exists once a write committed into it.
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if name == "_SUCCESS" or not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def with_partition_keys(df: DataFrame, time_col: str, partition_cols: Sequence[str]) -> DataFrame:
@@ -87,7 +149,7 @@ def with_partition_keys(df: DataFrame, time_col: str, partition_cols: Sequence[s
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, partition_cols: Sequence[str],
                       cluster_cols: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = True) -> None:
+                      dynamic: bool = True, layout: str = "range") -> None:
     """Write ``df`` partitioned by keys of ``time_col``, rows clustered within each partition.
 
     Range partitioning on (partition keys, cluster keys, time) gives balanced
@@ -96,19 +158,26 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, partition_cols: S
     (task, partition).  ``mode='overwrite'`` with dynamic partition overwrite
     replaces only the partitions that receive rows; ``dynamic=False`` replaces
     the whole table (a full build).
+
+    ``layout='rebalance'`` skips the range sampling pass for small, frequent
+    incremental writes: a REBALANCE on the partition keys lets AQE split a
+    large partition over several tasks; rows stay sorted within each file.
     """
     df = with_partition_keys(df, time_col, partition_cols)
     order = list(partition_cols) + list(cluster_cols) + [time_col]
-    (df.repartitionByRange(*order)
-       .sortWithinPartitions(*order)
+    if layout == "rebalance":
+        df = df.hint("rebalance", *partition_cols)
+    else:
+        df = df.repartitionByRange(*order)
+    (df.sortWithinPartitions(*order)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
        .partitionBy(*partition_cols)
        .parquet(path))
 
 
-def write_unpartitioned(df: DataFrame, path: str, cluster_cols: Sequence[str]) -> None:
-    """Overwrite a small unpartitioned table, rows clustered by ``cluster_cols``."""
-    (df.repartitionByRange(*cluster_cols)
-       .sortWithinPartitions(*cluster_cols)
-       .write.mode("overwrite").parquet(path))
+def write_unpartitioned(df: DataFrame, path: str, cluster_cols: Sequence[str],
+                        layout: str = "range") -> None:
+    """Overwrite an unpartitioned table, rows clustered by ``cluster_cols``."""
+    df = df.hint("rebalance") if layout == "rebalance" else df.repartitionByRange(*cluster_cols)
+    df.sortWithinPartitions(*cluster_cols).write.mode("overwrite").parquet(path)
