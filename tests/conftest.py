@@ -14,10 +14,7 @@ from wakeline.session import build_session
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 
 @pytest.fixture(scope="session")

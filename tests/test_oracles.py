@@ -1,0 +1,67 @@
+"""Each job against reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows
+from wakeline.plans import activity, analytics, last_position, maintenance, quality, staging
+from wakeline.sources import topic
+
+CASES = [
+    (staging.staging_full_build, staging.STAGED_REPORTS_SQL),
+    (staging.staging_incremental_refresh, staging.STAGING_INCREMENTAL_SQL),
+    (staging.staging_slice, staging.STAGING_SLICE_SQL),
+    (staging.high_water_mark_query, staging.HIGH_WATER_MARK_SQL),
+    (staging.late_rows_missed_by_mark, staging.LATE_ROWS_MISSED_BY_MARK_SQL),
+    (staging.null_sentinels_query, staging.NULL_SENTINELS_SQL),
+    (staging.report_lag, staging.REPORT_LAG_SQL),
+    (staging.keyed_anti_join, staging.KEYED_ANTI_JOIN_SQL),
+    (staging.upsert_by_key, staging.UPSERT_BY_KEY_SQL),
+    (activity.activity_full_build, activity.ACTIVITY_FULL_BUILD_SQL),
+    (activity.activity_incremental_refresh, activity.ACTIVITY_INCREMENTAL_SQL),
+    (activity.lookback_slice, activity.LOOKBACK_SLICE_SQL),
+    (last_position.last_position_full_build, last_position.LAST_POSITION_FULL_BUILD_SQL),
+    (last_position.last_position_incremental_refresh, last_position.LAST_POSITION_INCREMENTAL_SQL),
+    (last_position.last_position_drift, last_position.LAST_POSITION_DRIFT_SQL),
+    (last_position.vessel_map_query, last_position.VESSEL_MAP_SQL),
+    (last_position.recent_vessels, last_position.RECENT_VESSELS_SQL),
+    (last_position.latest_non_null_value, last_position.LATEST_NON_NULL_VALUE_SQL),
+    (maintenance.monthly_layout, maintenance.MONTHLY_LAYOUT_SQL),
+    (maintenance.raw_compaction, maintenance.RAW_COMPACTION_SQL),
+    (maintenance.raw_retention, maintenance.RAW_RETENTION_SQL),
+    (maintenance.staged_retention, maintenance.STAGED_RETENTION_SQL),
+    (maintenance.time_range_scan, maintenance.TIME_RANGE_SCAN_SQL),
+    (maintenance.month_partition_stats, maintenance.MONTH_PARTITION_STATS_SQL),
+    (maintenance.raw_row_count, maintenance.RAW_ROW_COUNT_SQL),
+    (quality.not_null_report, quality.CHECK_NOT_NULL_SQL),
+    (quality.accepted_values_report, quality.CHECK_ACCEPTED_VALUES_SQL),
+    (quality.source_quality_tests, quality.SOURCE_QUALITY_TESTS_SQL),
+    (analytics.sentinel_rates_by_vessel, analytics.SENTINEL_RATES_BY_VESSEL_SQL),
+    (analytics.invalid_coordinates, analytics.INVALID_COORDINATES_SQL),
+    (analytics.daily_vessel_activity, analytics.DAILY_VESSEL_ACTIVITY_SQL),
+    (analytics.vessels_in_box_latest, analytics.VESSELS_IN_BOX_LATEST_SQL),
+    (analytics.bbox_filter, analytics.BBOX_FILTER_SQL),
+    (analytics.status_label_query, analytics.STATUS_LABEL_SQL),
+    (topic.topic_redeliveries, topic.TOPIC_REDELIVERIES_SQL),
+]
+ORDERED = [
+    (last_position.fleet_status_counts, last_position.FLEET_STATUS_COUNTS_SQL),
+    (analytics.vessel_track, analytics.VESSEL_TRACK_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request):
+    from conftest import data_root
+    return f"{data_root()}/{request.param}"
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, tables, job, sql):
+    assert_same_rows(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
+def test_matches_reference_sql_in_order(spark, tables, job, sql):
+    assert_same_rows(job(spark, tables), tables, sql, ordered=True)

@@ -103,9 +103,10 @@ def rewrite_partitions(spark: SparkSession, path: str, keep: Column, time_col: s
     table = spark.read.parquet(path)
     columns = list(columns or [c for c in table.columns if c not in partition_cols])
     top = partition_cols[0]
-    stats = (table.groupBy(top).agg(F.count_if(~keep).alias("gone"))
+    stats = (table.groupBy(top).agg(F.count_if(~keep).alias("gone"), F.count(F.lit(1)).alias("rows"))
              .where(F.col("gone") > 0).collect())
     affected = [r[top] for r in stats]
+    emptied = [r[top] for r in stats if r["gone"] == r["rows"]]
     if not affected:
         return []
     kept = table.where(F.col(top).isin(*affected) & keep).select(*columns)
@@ -113,9 +114,20 @@ def rewrite_partitions(spark: SparkSession, path: str, keep: Column, time_col: s
     order = list(partition_cols) + list(cluster_cols) + [time_col]
     kept = kept.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     overwrite_top_partitions(spark, path, kept, partition_cols, affected)
+    for value in emptied:
+        _remove_if_empty(spark, f"{path.rstrip('/')}/{top}={value}")
     return affected
 
 
+def _remove_if_empty(spark: SparkSession, folder: str) -> None:
+    """Remove a partition folder the overwrite just left empty (never a folder with entries)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory() and len(fs.listStatus(jpath)) == 0:
+        fs.delete(jpath, False)
+
+
 # --------------------------------------------------------------------------------------
 # Maintenance operations.
 
