@@ -35,15 +35,15 @@ def typed(v, kind):
     if kind in ("double", "float"):
         return _number(v), (float(v) if _number(v) else None)
     if kind in _RANGES:
-        if not _number(v) or float(v) != int(v):
+        if not isinstance(v, int) or isinstance(v, bool):
             return False, None
         lo, hi = _RANGES[kind]
         return lo <= int(v) <= hi, int(v)
     if kind == "id":
         if isinstance(v, str):
             return True, v
-        if _number(v) and float(v) == int(v):
-            return True, str(int(v))
+        if isinstance(v, int) and not isinstance(v, bool):
+            return True, str(v)
         return False, None
     if kind == "ts":
         if not isinstance(v, str):

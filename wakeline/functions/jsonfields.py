@@ -1,14 +1,24 @@
-"""Strict typing of JSON object fields, evaluated JVM-side on Spark's VARIANT type.
-
-``from_json`` silently turns a JSON number into a string column, a missing key
-into NULL and an overflowing integer into a corrupt record.  The ingest jobs
-need to tell those cases apart (missing vs wrong kind vs out of range), so the
-payload is parsed once with ``try_parse_json`` and each field is checked by its
-JSON kind (``schema_of_variant``) before it is cast with ``try_variant_get``.
+"""Strict typing of JSON object fields, JVM-side, in one parse per record.
+
+Every record is parsed once with ``from_json`` against a typed schema: the
+JSON parser itself enforces integer, number and boolean kinds and integer
+ranges (anything else marks the record corrupt).  Two gaps are closed
+afterwards:
+
+* string-typed fields (ids, the message type) accept any JSON token, so a
+  value that is not plainly digits or a name is checked exactly on Spark's
+  VARIANT type -- lazily, only for those rare rows;
+* floating fields accept quoted "NaN" or overflow to infinity, so values must
+  be finite.
+
+The reason of a rejected record (malformed / incomplete / mistyped) is also
+computed lazily, only for rejected rows, from a second, all-string parse that
+tells a missing or null key from a mistyped one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +26,21 @@ from pyspark.sql import functions as F
 
 from wakeline.schemas import WIRE_TIMESTAMP_FORMAT
 
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
-# Field kinds and the Spark type each one lands in.
-KIND_TYPES = {
+# Field kinds -> the type the parser reads them as.
+PARSE_TYPES = {
     "int16": "smallint",
     "int32": "int",
     "double": "double",
     "float": "float",
     "bool": "boolean",
-    "id": "string",          # a JSON string, or an integral JSON number taken as its digits
-    "wire_ts": "timestamp",  # a JSON string in the wire timestamp format
+    "id": "string",       # a JSON string, or a JSON integer taken as its digits
+    "wire_ts": "string",  # a JSON string in the wire timestamp format
 }
+# Field kinds -> the type of the output column.
+KIND_TYPES = {**PARSE_TYPES, "wire_ts": "timestamp"}
+
+_DIGITS = "^-?[0-9]+$"
+_NAME = "^[A-Za-z][A-Za-z0-9_]*$"
 
 
 @dataclass(frozen=True)
@@ -37,90 +50,107 @@ class FieldSpec:
     kind: str
 
 
-def parse_json_column(text: Column) -> Column:
-    """Parse JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+def _struct_ddl(fields: Sequence[tuple[str, str]]) -> str:
+    return ", ".join(f"`{name}`: {dtype}" for name, dtype in fields)
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _schema(specs: Sequence[FieldSpec], body_path: Sequence[str], top_strings: Sequence[str],
+            all_strings: bool = False) -> str:
+    inner = _struct_ddl([(s.json_key, "string" if all_strings else PARSE_TYPES[s.kind]) for s in specs])
+    body = f"struct<{inner}>"
+    for key in reversed(body_path[1:]):
+        body = f"struct<`{key}`: {body}>"
+    top = [f"`{t}` string" for t in top_strings]
+    if body_path:
+        top.append(f"`{body_path[0]}` {body}")
+    else:
+        top.extend(f"`{s.json_key}` {'string' if all_strings else PARSE_TYPES[s.kind]}" for s in specs)
+    if not all_strings:
+        top.append("`_corrupt` string")
+    return ", ".join(top)
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+def _body(root: Column, body_path: Sequence[str]) -> Column:
+    for key in body_path:
+        root = root.getField(key)
+    return root
 
 
-def _as(v: Column, type_name: str) -> Column:
-    return F.try_variant_get(v, "$", type_name)
+def _json_path(body_path: Sequence[str], key: str) -> str:
+    return "$." + ".".join(list(body_path) + [key])
 
 
-def _is_integral(v: Column, kind: Column) -> Column:
-    as_double = _as(v, "double")
-    return kind.isin(*_INTEGER_KINDS) | (_is_number(kind) & (as_double == F.floor(as_double)))
+def string_kind_is_string(text: Column, path: str) -> Column:
+    """Exact check that the JSON value at ``path`` is a string (parses ``text`` again)."""
+    v = F.variant_get(F.try_parse_json(text), path, "variant")
+    return F.schema_of_variant(v) == "STRING"
 
 
-def typed_value(v: Column, kind_name: str, kind: Column | None = None) -> tuple[Column, Column]:
-    """(value, ok) for one field variant ``v`` that is known to be present and not null.
+def fence(df: DataFrame) -> DataFrame:
+    """Materialize ``df``'s projection once per row before later filters.
 
-    ``kind`` is the field's ``schema_of_variant`` when already computed.
+    Catalyst pushes a filter below a projection by inlining the projected
+    expressions into the predicate, which would parse each record again.
+    Passing the row through a one-element ``inline`` generator stops that: a
+    filter on generated columns stays above it.
     """
-    kind = _kind(v) if kind is None else kind
-    target = KIND_TYPES[kind_name]
-    if kind_name in ("int16", "int32"):
-        value = _as(v, target)
-        return value, _is_integral(v, kind) & value.isNotNull()
-    if kind_name in ("double", "float"):
-        value = _as(v, target)
-        return value, _is_number(kind) & value.isNotNull()
-    if kind_name == "bool":
-        return _as(v, "boolean"), kind == "BOOLEAN"
-    if kind_name == "id":
-        digits = _as(v, "decimal(38,0)").cast("string")
-        value = F.when(kind == "STRING", _as(v, "string")).otherwise(digits)
-        return value, (kind == "STRING") | (_is_integral(v, kind) & digits.isNotNull())
-    if kind_name == "wire_ts":
-        value = F.try_to_timestamp(_as(v, "string"), F.lit(WIRE_TIMESTAMP_FORMAT))
-        return value, (kind == "STRING") & value.isNotNull()
-    raise ValueError(f"unknown field kind {kind_name}")
-
-
-def with_typed_fields(df: DataFrame, root: str, specs: list[FieldSpec],
-                      prefix: str = "_f_") -> tuple[DataFrame, Column, Column]:
-    """Extract and type ``specs`` from the VARIANT object in column ``root``.
-
-    Returns the frame with one ``<prefix><column>`` variant per field plus the
-    typed values under ``<column>``, and two conditions: all fields present
-    (key there and not JSON null) and all fields well typed.
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def decode_fields(df: DataFrame, text_col: str, specs: Sequence[FieldSpec],
+                  body_path: Sequence[str] = (), reason_col: str = "reject_reason") -> DataFrame:
+    """Add the typed field columns and ``reason_col`` (NULL when the record is accepted).
+
+    Reasons, first that applies: ``malformed`` (not a JSON object),
+    ``incomplete`` (a key missing or null, or no object at ``body_path``),
+    ``mistyped`` (wrong JSON kind, integer out of range or not an integer,
+    non-finite number, timestamp that does not parse).
     """
-    df = df.withColumns({f"{prefix}{s.column}": F.variant_get(F.col(root), f"$.{s.json_key}", "variant")
-                         for s in specs})
-    df = df.withColumns({f"{prefix}kind_{s.column}": _kind(F.col(f"{prefix}{s.column}")) for s in specs})
-    present = F.lit(True)
-    ok = F.lit(True)
+    text = F.col(text_col)
+    parsed = fence(df.withColumn("_p", F.from_json(text, _schema(specs, body_path, ()),
+                                                   {"columnNameOfCorruptRecord": "_corrupt"})))
+    p = F.col("_p")
+    body = _body(p, body_path)
+    ok = p.isNotNull() & p.getField("_corrupt").isNull()
     values = {}
     for s in specs:
-        v = F.col(f"{prefix}{s.column}")
-        is_present = v.isNotNull() & ~F.is_variant_null(v)
-        value, value_ok = typed_value(v, s.kind, F.col(f"{prefix}kind_{s.column}"))
-        values[s.column] = F.when(is_present, value).cast(KIND_TYPES[s.kind])
-        present = present & is_present
-        ok = ok & F.coalesce(value_ok, F.lit(False))
-    df = df.withColumns(values)
-    return df, present, ok
-
-
-def string_field(root: Column, json_key: str) -> Column:
-    """A top-level field's value when it is a JSON string, else NULL."""
-    v = F.variant_get(root, f"$.{json_key}", "variant")
-    return F.when(_kind(v) == "STRING", _as(v, "string"))
+        raw = body.getField(s.json_key)
+        if s.kind == "wire_ts":
+            value = F.try_to_timestamp(raw, F.lit(WIRE_TIMESTAMP_FORMAT))
+            good = value.isNotNull()
+        elif s.kind in ("double", "float"):
+            value = raw
+            good = raw.isNotNull() & ~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")))
+        elif s.kind == "id":
+            value = raw
+            exact = string_kind_is_string(text, _json_path(body_path, s.json_key))
+            good = raw.isNotNull() & F.when(raw.rlike(_DIGITS), F.lit(True)).otherwise(exact)
+        else:
+            value = raw
+            good = raw.isNotNull()
+        values[s.column] = value.cast(KIND_TYPES[s.kind])
+        ok = ok & F.coalesce(good, F.lit(False))
+    presence = F.from_json(text, _schema(specs, body_path, (), all_strings=True))
+    present_body = _body(presence, body_path)
+    all_present = F.lit(True)
+    for s in specs:
+        all_present = all_present & present_body.getField(s.json_key).isNotNull()
+    is_object = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>").isNotNull()
+    reason = (F.when(ok, F.lit(None).cast("string"))
+               .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
+               .when(~F.coalesce(all_present, F.lit(False)), F.lit("incomplete"))
+               .otherwise(F.lit("mistyped")))
+    return parsed.withColumns(values).withColumn(reason_col, reason).drop("_p")
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Materialize ``df``'s projection once per row before later filters.
+def top_level_string(df: DataFrame, text_col: str, key: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the top-level ``key`` when it is a JSON string, else NULL (one cheap parse).
 
-    Catalyst pushes a filter below a projection by inlining the projected
-    expressions into the predicate; for typed JSON fields that would re-parse
-    the payload once per reference.  Passing the row through a one-element
-    ``inline`` generator stops that: a filter on generated columns stays above.
+    Plain names are strings for sure (numbers, objects and arrays never look
+    like one); anything else is checked exactly, lazily.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    text = F.col(text_col)
+    raw = F.from_json(text, f"`{key}` string").getField(key)
+    plain = raw.rlike(_NAME) & ~raw.isin("true", "false")
+    exact = string_kind_is_string(text, f"$.{key}")
+    return df.withColumn(out_col, F.when(raw.isNotNull() & F.when(plain, F.lit(True)).otherwise(exact), raw))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.jsonfields import FieldSpec, fence, parse_json_column, with_typed_fields
+from wakeline.functions.jsonfields import FieldSpec, decode_fields
 from wakeline.functions.timekeys import to_ts
 from wakeline.operators.dedup import dedup_latest
 from wakeline.schemas import REPORT_FIELDS, TOPIC_COLUMNS, WIRE_COLUMNS, WIRE_TIMESTAMP_FORMAT
@@ -44,14 +44,9 @@ def classify_records(records: DataFrame) -> DataFrame:
     Reasons: ``malformed`` (not a JSON object), ``incomplete`` (a key missing
     or null), ``mistyped`` (wrong kind, integer out of range, bad timestamp).
     """
-    parsed = records.withColumn("_json", parse_json_column(F.col("value").cast("string")))
-    typed, present, ok = with_typed_fields(parsed, "_json", TOPIC_FIELDS)
-    is_object = F.try_variant_get(F.col("_json"), "$", "map<string,variant>").isNotNull()
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
-               .when(~present, F.lit("incomplete"))
-               .when(~ok, F.lit("mistyped")))
-    keep = [c for c in records.columns] + [s.column for s in TOPIC_FIELDS if s.column not in records.columns]
-    return fence(typed.select(*keep, reason.alias("reject_reason")))
+    text = records.withColumn("_text", F.col("value").cast("string"))
+    decoded = decode_fields(text, "_text", TOPIC_FIELDS)
+    return decoded.drop("_text")
 
 
 def decode_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
