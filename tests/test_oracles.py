@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from wakeline.plans import activity, analytics, last_position, maintenance, quality, staging
+from wakeline.plans import activity, analytics, last_position, maintenance, monitoring, quality, staging
 from wakeline.sources import topic
 
 CASES = [
@@ -44,6 +44,7 @@ CASES = [
     (analytics.bbox_filter, analytics.BBOX_FILTER_SQL),
     (analytics.status_label_query, analytics.STATUS_LABEL_SQL),
     (topic.topic_redeliveries, topic.TOPIC_REDELIVERIES_SQL),
+    (monitoring.stale_vessels, monitoring.STALE_VESSELS_SQL),
 ]
 ORDERED = [
     (last_position.fleet_status_counts, last_position.FLEET_STATUS_COUNTS_SQL),

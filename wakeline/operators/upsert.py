@@ -111,7 +111,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
 
 
 def _write(df: DataFrame, path: str, time_col: str | None, partition_cols: Sequence[str],
-           cluster_cols: Sequence[str], layout: str = "range", dynamic: bool = True) -> None:
+           cluster_cols: Sequence[str], layout: str = "rebalance", dynamic: bool = True) -> None:
     if partition_cols:
         write_partitioned(df, path, time_col, partition_cols, cluster_cols, layout=layout,
                           dynamic=dynamic)

@@ -15,7 +15,7 @@ from wakeline.functions.geo import DEFAULT_BOX, box_contains, boxes_of_set, with
 from wakeline.functions.labels import status_label, status_label_sql
 from wakeline.functions.timekeys import hour_start, to_ts
 from wakeline.plans.last_position import last_position, last_position_sql
-from wakeline.plans.staging import stage_reports, staged_sql
+from wakeline.plans.staging import stage_reports, staged_lags, staged_sql
 from wakeline.sources.tables import read_input, read_raw
 
 
@@ -135,7 +135,7 @@ def vessels_in_box_latest(spark: SparkSession, tables_dir: str, box_set: str = "
 
 
 def lag_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lag_quantiles(_staged(spark, tables_dir))
+    return lag_quantiles(staged_lags(read_raw(spark, tables_dir)))
 
 
 def approx_vessels_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ def stage_reports(raw: DataFrame) -> DataFrame:
     return staged_projection(latest_versions(raw))
 
 
+def staged_lags(raw: DataFrame) -> DataFrame:
+    """(user_id, produced_at, pipeline_lag_ms) of the staged rows, without staging them whole.
+
+    The kept version of a key is the one with the greatest consumed_at, so its
+    lag needs only max(consumed_at) per key: a partial hash aggregate over three
+    columns instead of sorting every payload column for the tie-break.
+    """
+    latest = raw.groupBy(*REPORT_KEY).agg(F.max("consumed_at").alias("consumed_at"))
+    return latest.select("user_id", "produced_at",
+                         lag_ms("produced_at", "consumed_at").alias("pipeline_lag_ms"))
+
+
 def high_water_mark(df: DataFrame, column: str = "produced_at") -> dt.datetime | None:
     """The greatest value of ``column`` as a driver-side scalar (None for an empty frame).
 

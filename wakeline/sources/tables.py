@@ -149,19 +149,20 @@ def with_partition_keys(df: DataFrame, time_col: str, partition_cols: Sequence[s
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, partition_cols: Sequence[str],
                       cluster_cols: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = True, layout: str = "range") -> None:
+                      dynamic: bool = True, layout: str = "rebalance") -> None:
     """Write ``df`` partitioned by keys of ``time_col``, rows clustered within each partition.
 
-    Range partitioning on (partition keys, cluster keys, time) gives balanced
-    tasks even when one vessel holds a large share of the rows, and each task
-    writes one or two partitions of clustered rows instead of a file per
-    (task, partition).  ``mode='overwrite'`` with dynamic partition overwrite
-    replaces only the partitions that receive rows; ``dynamic=False`` replaces
-    the whole table (a full build).
-
-    ``layout='rebalance'`` skips the range sampling pass for small, frequent
-    incremental writes: a REBALANCE on the partition keys lets AQE split a
-    large partition over several tasks; rows stay sorted within each file.
+    The default ``layout='rebalance'`` shuffles on the partition keys with an
+    AQE REBALANCE: a partition far larger than the advisory size (a busy day,
+    a hot vessel) is split over several tasks, so files stay near the advisory
+    size and no task carries a skewed key alone.  Rows are sorted by cluster
+    keys and time within each file, so Parquet row groups have tight vessel
+    and time ranges for skipping.  No sampling pass runs, so the upstream plan
+    is computed once.  ``layout='range'`` range-partitions on (partition keys,
+    cluster keys, time) instead: files with disjoint vessel ranges, at the
+    cost of a sampling pass over the input.  ``mode='overwrite'`` with dynamic
+    partition overwrite replaces only the partitions that receive rows;
+    ``dynamic=False`` replaces the whole table (a full build).
     """
     df = with_partition_keys(df, time_col, partition_cols)
     order = list(partition_cols) + list(cluster_cols) + [time_col]
@@ -177,7 +178,7 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, partition_cols: S
 
 
 def write_unpartitioned(df: DataFrame, path: str, cluster_cols: Sequence[str],
-                        layout: str = "range") -> None:
+                        layout: str = "rebalance") -> None:
     """Overwrite an unpartitioned table, rows clustered by ``cluster_cols``."""
     df = df.hint("rebalance") if layout == "rebalance" else df.repartitionByRange(*cluster_cols)
     df.sortWithinPartitions(*cluster_cols).write.mode("overwrite").parquet(path)
