@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.timekeys import hour_start, to_ts
 from wakeline.plans.last_position import last_position, last_position_sql
 from wakeline.plans.staging import stage_reports, staged_sql
-from wakeline.sources.feed import classify_envelopes
-from wakeline.sources.tables import read_input, read_raw
-from wakeline.sources.topic import classify_records
+from wakeline.sources.feed import classify_envelopes, read_envelopes
+from wakeline.sources.tables import read_raw
+from wakeline.sources.topic import classify_records, read_records
 
 REASONS = ("malformed", "incomplete", "mistyped")
 
@@ -31,9 +31,9 @@ def reject_reasons_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     capture time.  A sudden share of 'malformed' points at the transport, of
     'mistyped' or 'incomplete' at a producer change.
     """
-    topic_part = reject_counts(classify_records(read_input(spark, tables_dir, "topic_messages")),
+    topic_part = reject_counts(classify_records(read_records(spark, tables_dir)),
                                "topic", "msg_ts", "reject_reason")
-    feed_part = reject_counts(classify_envelopes(read_input(spark, tables_dir, "feed_envelopes")),
+    feed_part = reject_counts(classify_envelopes(read_envelopes(spark, tables_dir)),
                               "feed", "captured_at", "reason")
     return topic_part.unionByName(feed_part)
 

@@ -34,6 +34,19 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer partitions.
+
+    Per-row parsing is CPU-bound; an input of a few large files (or one
+    row group) would otherwise parse in a few tasks.  Inputs that already
+    have enough partitions -- the normal case at scale -- are left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "position_reports")
 

@@ -17,7 +17,7 @@ from wakeline.functions.jsonfields import FieldSpec, decode_fields
 from wakeline.functions.timekeys import to_ts
 from wakeline.operators.dedup import dedup_latest
 from wakeline.schemas import REPORT_FIELDS, TOPIC_COLUMNS, WIRE_COLUMNS, WIRE_TIMESTAMP_FORMAT
-from wakeline.sources.tables import read_input, read_raw
+from wakeline.sources.tables import read_input, read_raw, spread_if_narrow
 
 # Topic message keys and their kinds, in wire order.
 TOPIC_FIELDS = [
@@ -81,16 +81,24 @@ def stamp_consumed(reports: DataFrame, clock: str | None = None) -> DataFrame:
     return reports.withColumn("consumed_at", to_ts(clock))
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+               min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic as a stream of (msg_partition, msg_offset, msg_ts, value).
 
-    Needs the Spark Kafka connector on the classpath.
+    ``min_partitions`` splits large topic partitions over more tasks so the
+    JSON decoding is not bound to the topic's partition count;
+    ``max_offsets_per_trigger`` caps a micro-batch.  Needs the Spark Kafka
+    connector on the classpath.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return (reader.load()
             .select(F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
                     F.col("timestamp").alias("msg_ts"), F.col("value")))
 
@@ -105,13 +113,18 @@ def write_topic_batch(values: DataFrame, servers: str, topic: str) -> None:
 # --------------------------------------------------------------------------------------
 # Jobs over a tables folder.
 
+def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records of a tables folder, spread for parsing when the file is narrow."""
+    return spread_if_narrow(read_input(spark, tables_dir, "topic_messages"))
+
+
 def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted, _ = decode_records(read_input(spark, tables_dir, "topic_messages"))
+    accepted, _ = decode_records(read_records(spark, tables_dir))
     return accepted
 
 
 def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, rejected = decode_records(read_input(spark, tables_dir, "topic_messages"))
+    _, rejected = decode_records(read_records(spark, tables_dir))
     return rejected.select(*TOPIC_COLUMNS)
 
 
@@ -121,7 +134,7 @@ def encode_reports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wire_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every raw report and decode it back; the result equals the input without consumed_at."""
-    raw = read_raw(spark, tables_dir)
+    raw = spread_if_narrow(read_raw(spark, tables_dir))
     values = encode_reports(raw).select(F.lit(0).alias("msg_partition"), F.lit(0).cast("bigint").alias("msg_offset"),
                                         F.lit(None).cast("timestamp").alias("msg_ts"),
                                         F.col("value").cast("binary").alias("value"))
@@ -131,7 +144,7 @@ def wire_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-delivered decoded record per report key (broker time, then partition, then offset)."""
-    accepted, _ = decode_records(read_input(spark, tables_dir, "topic_messages"))
+    accepted, _ = decode_records(read_records(spark, tables_dir))
     latest = dedup_latest(accepted, ["user_id", "produced_at"], ["msg_ts", "msg_partition", "msg_offset"], [])
     return latest.select("msg_partition", "msg_offset", *WIRE_COLUMNS)
 

@@ -141,10 +141,9 @@ def start_direct_raw(envelopes: DataFrame, area: Iterable, raw_path: str, reject
 def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the captured envelopes' valid position reports in the default area; return the topic."""
     from wakeline.session import new_work_dir
-    from wakeline.sources.feed import default_area
-    from wakeline.sources.tables import read_input
+    from wakeline.sources.feed import default_area, read_envelopes
     root = new_work_dir(spark, "feed-to-topic")
-    publish_feed_batch(read_input(spark, tables_dir, "feed_envelopes"), default_area(spark, tables_dir),
+    publish_feed_batch(read_envelopes(spark, tables_dir), default_area(spark, tables_dir),
                        f"{root}/topic", f"{root}/rejects")
     return spark.read.parquet(f"{root}/topic").select("capture_id", "value")
 
@@ -153,9 +152,8 @@ def feed_to_raw_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the captured envelopes' valid reports in the default area straight into a raw table."""
     from wakeline.plans.maintenance import read_raw_table
     from wakeline.session import new_work_dir
-    from wakeline.sources.feed import default_area
-    from wakeline.sources.tables import read_input
+    from wakeline.sources.feed import default_area, read_envelopes
     root = new_work_dir(spark, "feed-to-raw")
-    direct_raw_batch(read_input(spark, tables_dir, "feed_envelopes"), default_area(spark, tables_dir),
+    direct_raw_batch(read_envelopes(spark, tables_dir), default_area(spark, tables_dir),
                      f"{root}/position_reports", f"{root}/rejects")
     return read_raw_table(spark, f"{root}/position_reports")
