@@ -1,4 +1,4 @@
-"""Brute-force, row-at-a-time reference decoders written with the json module.
+"""Brute-force, row-at-a-time decoders written with the json module.
 
 They state the wire rules directly and are used only to check the Spark jobs
 on small tables.

@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same Parquet tables."""
+"""Each job against SQL for the same result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -59,10 +59,10 @@ def tables(request):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, job, sql):
+def test_matches_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), tables, sql)
 
 
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
-def test_matches_reference_sql_in_order(spark, tables, job, sql):
+def test_matches_sql_in_order(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), tables, sql, ordered=True)

@@ -155,7 +155,7 @@ def status_label_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect), used to check the jobs.
 
 SENTINEL_RATES_BY_VESSEL_SQL = f"""
 SELECT user_id, count(*) AS reports, count(*) FILTER (WHERE cog IS NULL) AS null_cog,

@@ -152,7 +152,7 @@ def latest_non_null_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  DuckDB's arg_max skips NULL values, as the
+# The same results as SQL (DuckDB dialect), used to check the jobs.  DuckDB's arg_max skips NULL values, as the
 # latest-known-value rule needs.
 
 def last_position_sql(staged: str) -> str:

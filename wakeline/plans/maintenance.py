@@ -252,7 +252,7 @@ def raw_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFram
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect), used to check the jobs.
 
 _RAW_COLS_SQL = ", ".join(f'"{c}"' for c in RAW_COLUMNS)
 

@@ -53,7 +53,7 @@ def stale_vessels(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-04
     return silent_vessels(last_position(stage_reports(read_raw(spark, tables_dir))), as_of, hours)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect), used to check the jobs.
 
 STALE_VESSELS_SQL = f"""
 SELECT user_id, last_seen_at, latitude, longitude,

@@ -23,7 +23,7 @@ def source_quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_tests(read_raw(spark, tables_dir), RAW_COLUMNS, ACCEPTED_VALUES)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect), used to check the jobs.
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS failures FROM position_reports"

@@ -247,7 +247,7 @@ def upsert_frames(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the staging results; tables are views by name.
+# The staging results as SQL (DuckDB dialect), used to check the jobs; tables are views by name.
 
 _TIE_BREAK_SQL = ", ".join(f'"{c}" DESC' for c in TIE_BREAK)
 

@@ -160,7 +160,7 @@ def topic_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect), used to check the jobs.
 
 TOPIC_REDELIVERIES_SQL = """
 SELECT msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS copies
