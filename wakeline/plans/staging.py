@@ -23,7 +23,8 @@ from wakeline.operators.upsert import anti_join, upsert, upsert_table
 from wakeline.schemas import RAW_COLUMNS, REPORT_KEY, STAGED_COLUMNS, STAGED_SCHEMA
 from wakeline.session import new_work_dir
 from wakeline.sources.tables import (
-    read_raw, read_table, table_exists, visible_at, with_partition_keys, write_partitioned,
+    partition_dirs, read_partitions, read_raw, read_table, table_exists, visible_at,
+    with_partition_keys, write_partitioned,
 )
 
 # Derived tables are partitioned by month, then by UTC day: an incremental
@@ -81,12 +82,28 @@ def high_water_mark(df: DataFrame, column: str = "produced_at") -> dt.datetime |
 
 
 def since_mark(df: DataFrame, mark: dt.datetime | None, column: str = "produced_at") -> DataFrame:
-    """Rows at or after the mark; no mark (empty or missing target) means no filter."""
+    """Rows at or after the mark; no mark (empty or missing target) means no filter.
+
+    On a frame read from a month-partitioned table the month key is bounded
+    too, so months before the mark are pruned from the listing.
+    """
     if mark is None:
         return df
+    if "month" in df.columns and column == "produced_at":
+        df = df.where(F.col("month") >= F.lit(mark.year * 100 + mark.month))
     return df.where(F.col(column) >= F.lit(mark))
 
 
+def staging_mark(spark: SparkSession, path: str) -> dt.datetime | None:
+    """Newest produced_at of the staging table, read from its newest day partition only."""
+    dirs = partition_dirs(spark, path, STAGED_PARTITIONS)
+    if not dirs:
+        return None
+    newest = max(dirs, key=lambda d: (int(d[1][0]), d[1][1]))[0]
+    df = read_partitions(spark, path, [newest])
+    return high_water_mark(df)
+
+
 def read_staging(spark: SparkSession, path: str, since=None) -> DataFrame:
     """The staging table, from ``since`` on if given (older day partitions are not listed)."""
     return read_table(spark, path, STAGED_SCHEMA, since=since, partition_cols=STAGED_PARTITIONS)
@@ -122,10 +139,10 @@ def refresh_staging_slice(spark: SparkSession, raw: DataFrame, path: str,
     the caller unpersists it.  The slice is None after a full build.
     """
     if mark is None and table_exists(spark, path):
-        mark = high_water_mark(read_staging(spark, path))
+        mark = staging_mark(spark, path)
     if mark is None:
         build_staging(spark, raw, path)
-        return high_water_mark(read_staging(spark, path)), None
+        return staging_mark(spark, path), None
     slice_ = stage_reports(since_mark(raw, mark)).persist()
     # One small job gives both the partitions the slice touches and its newest time.
     per_part = (with_partition_keys(slice_, "produced_at", STAGED_PARTITIONS)
