@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.functions.timekeys import day_key, month_key, to_ts
+from wakeline.session import apply_job_conf
 from wakeline.schemas import (
     BOX_SCHEMA, ENVELOPE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA,
 )
@@ -28,7 +29,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table of a tables folder (``<dir>/<name>.parquet``) with its fixed schema."""
+    """Read one input table of a tables folder (``<dir>/<name>.parquet``) with its fixed schema.
+
+    Every job starts here, so this also pins the session settings the jobs
+    rely on: a UTC clock (report times are UTC), microsecond Parquet
+    timestamps and adaptive execution.
+    """
+    apply_job_conf(spark)
     schema = INPUT_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
