@@ -269,8 +269,8 @@ def upsert_frames(target: DataFrame, updates: DataFrame) -> DataFrame:
 _TIE_BREAK_SQL = ", ".join(f'"{c}" DESC' for c in TIE_BREAK)
 
 
-def staged_sql(where: str = "TRUE") -> str:
-    """SQL text of the staged rows of ``position_reports`` rows matching ``where``."""
+def staged_sql(where: str = "TRUE", source: str = "position_reports") -> str:
+    """SQL text of the staged rows of ``source`` rows matching ``where``."""
     return f"""
 SELECT produced_at, consumed_at,
        epoch_us(consumed_at) // 1000 - epoch_us(produced_at) // 1000 AS pipeline_lag_ms,
@@ -283,7 +283,7 @@ SELECT produced_at, consumed_at,
 FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, produced_at
                                ORDER BY consumed_at DESC, {_TIE_BREAK_SQL}) AS _rank
-  FROM position_reports WHERE {where}
+  FROM {source} WHERE {where}
 ) WHERE _rank = 1"""
 
 
