@@ -12,11 +12,16 @@ from conftest import data_root
 from wakeline.plans.last_position import last_position, read_last_position
 from wakeline.plans.maintenance import read_raw_table
 from wakeline.plans.staging import read_staging, stage_reports
-from wakeline.schemas import RAW_COLUMNS, RAW_SCHEMA, STAGED_SCHEMA, TOPIC_SCHEMA, WIRE_COLUMNS
+from wakeline.schemas import (
+    ENVELOPE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGED_SCHEMA, TOPIC_SCHEMA, WIRE_COLUMNS,
+)
 from wakeline.session import new_work_dir
+from wakeline.sources.feed import default_area
 from wakeline.sources.tables import read_input, read_raw
 from wakeline.sources.topic import decode_records
-from wakeline.streaming.ingest import read_topic_files, start_topic_ingest
+from wakeline.streaming.ingest import (
+    feed_to_topic, read_envelope_files, read_topic_files, start_direct_raw, start_feed, start_topic_ingest,
+)
 from wakeline.streaming.summaries import (
     WINDOW_COLUMNS, read_files, start_hourly_activity, start_last_position, start_staging_stream,
 )
@@ -145,3 +150,22 @@ def test_topic_ingest_resumes_from_checkpoint(spark, tables):
     assert rows(got, WIRE_COLUMNS) == rows(accepted, WIRE_COLUMNS)
     assert got.where(F.col("consumed_at").isNull()).count() == 0
     assert spark.read.parquet(f"{root}/rejects").count() == rejected.count()
+
+
+def test_feed_stream_equals_batch_feed(spark, tables):
+    root = new_work_dir(spark, "t-feed-stream")
+    envelopes = read_input(spark, tables, "feed_envelopes")
+    parts = chunked(envelopes, ["capture_id"])
+    cols = [f.name for f in ENVELOPE_SCHEMA.fields]
+    land(parts, cols, f"{root}/landing", range(CHUNKS))
+    area = default_area(spark, tables)
+    run(start_feed(read_envelope_files(spark, f"{root}/landing", 1), area, f"{root}/topic",
+                   f"{root}/rejects", f"{root}/ckpt", available_now=True))
+    run(start_direct_raw(read_envelope_files(spark, f"{root}/landing", 1), area, f"{root}/raw",
+                         f"{root}/raw_rejects", f"{root}/ckpt_raw", available_now=True))
+    streamed = spark.read.parquet(f"{root}/topic").select("capture_id", "value")
+    batch = feed_to_topic(spark, tables)
+    assert rows(streamed, ["capture_id", "value"]) == rows(batch, ["capture_id", "value"])
+    landed = read_raw_table(spark, f"{root}/raw")
+    assert landed.count() == batch.count()
+    assert landed.where(F.col("consumed_at").isNull()).count() == 0

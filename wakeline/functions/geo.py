@@ -30,15 +30,6 @@ def box_contains(lat: Column, lon: Column, corner_a: tuple[float, float],
             & lon.between(min(alon, blon), max(alon, blon)))
 
 
-def box_contains_cols(lat: Column, lon: Column, prefix: str = "") -> Column:
-    """True when (lat, lon) lies in the box described by corner columns of a box row."""
-    a_lat, b_lat = F.col(f"{prefix}corner_a_lat"), F.col(f"{prefix}corner_b_lat")
-    a_lon, b_lon = F.col(f"{prefix}corner_a_lon"), F.col(f"{prefix}corner_b_lon")
-    return (_valid_position(lat, lon)
-            & lat.between(F.least(a_lat, b_lat), F.greatest(a_lat, b_lat))
-            & lon.between(F.least(a_lon, b_lon), F.greatest(a_lon, b_lon)))
-
-
 def boxes_of_set(boxes: DataFrame, box_set: str,
                  max_boxes: int = 10_000) -> list[tuple[int, tuple[float, float], tuple[float, float]]]:
     """Collect the boxes of one set as literals.

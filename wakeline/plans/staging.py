@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.sentinels import sentinel_to_null
 from wakeline.functions.timekeys import lag_ms, to_ts
 from wakeline.operators.dedup import dedup_latest
-from wakeline.operators.upsert import anti_join, upsert, upsert_table
+from wakeline.operators.upsert import anti_join, upsert_table
 from wakeline.schemas import RAW_COLUMNS, REPORT_KEY, STAGED_COLUMNS, STAGED_SCHEMA
 from wakeline.session import new_work_dir
 from wakeline.sources.tables import (
@@ -258,11 +258,6 @@ def upsert_by_key(spark: SparkSession, tables_dir: str,
     return read_staging(spark, path)
 
 
-def upsert_frames(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Frame-level upsert by report key (no table involved)."""
-    return upsert(target, updates, REPORT_KEY)
-
-
 # --------------------------------------------------------------------------------------
 # The staging results as SQL (DuckDB dialect), used to check the jobs; tables are views by name.
 
