@@ -55,7 +55,11 @@ def decode_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Reports keep the record coordinates (partition, offset, broker time) and
     the 14 values unchanged; rejects keep the record byte for byte.
     """
-    classified = classify_records(records)
+    return split_records(classify_records(records))
+
+
+def split_records(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decoded reports, rejected records) of already classified topic records."""
     keep = [c for c in TOPIC_COLUMNS if c != "value"]
     accepted = (classified.where(F.col("reject_reason").isNull())
                 .select(*keep, *WIRE_COLUMNS))

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.geo import within_boxes
 from wakeline.plans.maintenance import append_raw
 from wakeline.schemas import ENVELOPE_SCHEMA, RAW_COLUMNS, REPORT_FIELDS, TOPIC_SCHEMA, WIRE_TIMESTAMP_FORMAT
-from wakeline.sources.feed import parse_position_reports
-from wakeline.sources.topic import decode_records, stamp_consumed
+from wakeline.sources.feed import classify_envelopes, split_envelopes
+from wakeline.sources.topic import classify_records, split_records, stamp_consumed
 
 
 def read_topic_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,15 +41,18 @@ def read_envelope_files(spark: SparkSession, path: str, files_per_batch: int | N
 
 
 def ingest_batch(batch: DataFrame, raw_path: str, rejects_path: str) -> None:
-    """Decode one batch of topic records: append reports to the raw table, quarantine the rest."""
-    batch = batch.persist()
+    """Decode one batch of topic records: append reports to the raw table, quarantine the rest.
+
+    The batch is classified once and kept while both outputs are written.
+    """
+    classified = classify_records(batch).persist()
     try:
-        accepted, rejected = decode_records(batch)
+        accepted, rejected = split_records(classified)
         append_raw(stamp_consumed(accepted).select(*RAW_COLUMNS), raw_path)
         (rejected.select("msg_partition", "msg_offset", "msg_ts", "value", "reject_reason")
             .write.mode("append").parquet(rejects_path))
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
 def start_topic_ingest(records: DataFrame, raw_path: str, rejects_path: str, checkpoint: str,
@@ -83,9 +86,9 @@ def publish_feed_batch(envelopes: DataFrame, area: Iterable, topic_path: str, re
     Spark Kafka connector); otherwise they are appended to ``topic_path`` as
     Parquet (capture_id, value) -- the file form used where no broker runs.
     """
-    envelopes = envelopes.persist()
+    classified = classify_envelopes(envelopes).persist()
     try:
-        reports, rejects = parse_position_reports(envelopes)
+        reports, rejects = split_envelopes(classified)
         values = topic_values(within_boxes(reports, area))
         if servers and topic:
             from wakeline.sources.topic import write_topic_batch
@@ -94,19 +97,19 @@ def publish_feed_batch(envelopes: DataFrame, area: Iterable, topic_path: str, re
             values.write.mode("append").parquet(topic_path)
         rejects.write.mode("append").parquet(rejects_path)
     finally:
-        envelopes.unpersist()
+        classified.unpersist()
 
 
 def direct_raw_batch(envelopes: DataFrame, area: Iterable, raw_path: str, rejects_path: str) -> None:
     """One batch of the broker-less feed job: valid reports in the area straight to the raw table."""
-    envelopes = envelopes.persist()
+    classified = classify_envelopes(envelopes).persist()
     try:
-        reports, rejects = parse_position_reports(envelopes)
+        reports, rejects = split_envelopes(classified)
         kept = within_boxes(reports, area).withColumn("produced_at", F.col("captured_at"))
         append_raw(stamp_consumed(kept).select(*RAW_COLUMNS), raw_path)
         rejects.write.mode("append").parquet(rejects_path)
     finally:
-        envelopes.unpersist()
+        classified.unpersist()
 
 
 def start_feed(envelopes: DataFrame, area: Iterable, topic_path: str, rejects_path: str,
