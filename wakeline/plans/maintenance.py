@@ -238,19 +238,23 @@ def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def raw_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+def preview(raw: DataFrame, n: int = 1000) -> DataFrame:
     """Up to ``n`` raw reports with seven map columns, the same rows on every run.
 
     A total order over all columns makes the choice repeatable; Spark plans
-    ``orderBy().limit()`` as a per-task top-n merged on the driver side, never
+    ``orderBy().limit()`` as a per-task top-n merged in one final task, never
     a full sort.
     """
-    raw = read_raw(spark, tables_dir)
     picked = raw.orderBy(*[F.col(c).asc_nulls_first() for c in RAW_COLUMNS]).limit(n)
     return picked.select("user_id", "longitude", "latitude", "cog", "sog", "true_heading",
                          "navigational_status")
 
 
+def raw_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """Preview of the raw table (see ``preview``)."""
+    return preview(read_raw(spark, tables_dir), n)
+
+
 # --------------------------------------------------------------------------------------
 # The same results as SQL (DuckDB dialect), used to check the jobs.
 
