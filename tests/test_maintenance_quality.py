@@ -134,3 +134,31 @@ def test_approx_vessels_within_five_percent(spark, tables):
         reports, vessels = got[r.hour]
         assert reports == r.k
         assert abs(vessels - r.v) <= math.ceil(0.05 * r.v)
+
+
+def test_retention_in_a_month_with_untouched_days_drops_only_emptied_days(spark, tables):
+    from wakeline.plans.staging import STAGED_PARTITIONS, build_staging, read_staging
+    root = new_work_dir(spark, "retention-days")
+    path = f"{root}/stg"
+    build_staging(spark, read_raw(spark, tables), path)
+    days_before = sorted(os.listdir(_local(f"{path}/month=202403")))
+    untouched = [d for d in days_before if d >= "day=2024-03-03"]
+    stamps = {d: os.path.getmtime(_local(f"{path}/month=202403/{d}")) for d in untouched}
+    # Expire everything before 2024-03-02 12:00: March 1 goes, March 2 is split, later days stay.
+    as_of = "2025-03-02 12:00:00"
+    maintenance.rewrite_partitions(spark, path, maintenance.staged_expiry_keep(as_of), "produced_at",
+                                   STAGED_PARTITIONS)
+    days_after = sorted(os.listdir(_local(f"{path}/month=202403")))
+    assert "day=2024-03-01" not in days_after and "day=2024-03-02" in days_after
+    assert _months(path) == ["month=202403"]
+    for d in untouched:
+        assert os.path.getmtime(_local(f"{path}/month=202403/{d}")) == stamps[d]
+    left = read_staging(spark, path)
+    bound = F.lit("2024-03-02 12:00:00").cast("timestamp")
+    assert left.where(F.col("produced_at") <= bound).count() == 0
+    full = staging_rows_after(spark, tables, bound)
+    assert left.count() == full
+
+
+def staging_rows_after(spark, tables, bound):
+    return stage_reports(read_raw(spark, tables)).where(F.col("produced_at") > bound).count()

@@ -92,31 +92,94 @@ def overwrite_top_partitions(spark: SparkSession, path: str, rows: DataFrame,
 def rewrite_partitions(spark: SparkSession, path: str, keep: Column, time_col: str,
                        partition_cols: Sequence[str], cluster_cols: Sequence[str] = ("user_id",),
                        columns: Sequence[str] | None = None) -> list:
-    """Keep only rows matching ``keep``, rewriting just the months that lose rows.
-
-    Per-month counts are collected first (one row per month), so untouched
-    months are neither read nor written.  The kept rows of affected months are
-    clustered, checkpointed to the shared checkpoint folder (cutting the
-    lineage to the files about to be replaced) and written back one month at a
-    time; a month left empty is removed.  Returns the affected months.
+    """Keep only rows matching ``keep``, rewriting just what loses rows.
+
+    Per-partition counts are collected first (one row per partition), so
+    untouched partitions are neither read nor written.  A month with no
+    untouched sub-partition is rewritten whole from its kept rows (a month
+    left empty disappears).  In a month that still has untouched days, only
+    the emptied days are dropped and only the partly expired days rewritten.
+    Kept rows are checkpointed to the shared checkpoint folder first, cutting
+    the lineage to the files about to be replaced.  Returns the affected months.
     """
     table = spark.read.parquet(path)
     columns = list(columns or [c for c in table.columns if c not in partition_cols])
     top = partition_cols[0]
-    stats = (table.groupBy(top).agg(F.count_if(~keep).alias("gone"), F.count(F.lit(1)).alias("rows"))
-             .where(F.col("gone") > 0).collect())
-    affected = [r[top] for r in stats]
-    emptied = [r[top] for r in stats if r["gone"] == r["rows"]]
-    if not affected:
-        return []
-    kept = table.where(F.col(top).isin(*affected) & keep).select(*columns)
-    kept = with_partition_keys(kept, time_col, partition_cols)
+    stats = (table.groupBy(*partition_cols)
+             .agg(F.count_if(~keep).alias("gone"), F.count(F.lit(1)).alias("rows")).collect())
+    months: dict = {}
+    for r in stats:
+        months.setdefault(r[top], []).append(r)
+    whole, emptied_parts, partly_parts = [], [], []
+    for month, parts in months.items():
+        if not any(p["gone"] > 0 for p in parts):
+            continue
+        if len(partition_cols) == 1 or not any(p["gone"] == 0 for p in parts):
+            whole.append(month)
+            continue
+        for p in parts:
+            values = {c: p[c] for c in partition_cols}
+            if p["gone"] == p["rows"]:
+                emptied_parts.append(values)
+            elif p["gone"] > 0:
+                partly_parts.append(values)
     order = list(partition_cols) + list(cluster_cols) + [time_col]
-    kept = kept.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
-    overwrite_top_partitions(spark, path, kept, partition_cols, affected)
-    for value in emptied:
-        _remove_if_empty(spark, f"{path.rstrip('/')}/{top}={value}")
-    return affected
+    if whole:
+        kept = table.where(F.col(top).isin(*whole) & keep).select(*columns)
+        kept = with_partition_keys(kept, time_col, partition_cols)
+        kept = kept.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+        overwrite_top_partitions(spark, path, kept, partition_cols, whole)
+        for month in whole:
+            if all(p["gone"] == p["rows"] for p in months[month]):
+                _remove_if_empty(spark, f"{path.rstrip('/')}/{top}={month}")
+    if partly_parts:
+        cond = None
+        for values in partly_parts:
+            term = None
+            for c, v in values.items():
+                t = F.col(c) == F.lit(v)
+                term = t if term is None else term & t
+            cond = term if cond is None else cond | term
+        kept = table.where(cond & keep).select(*columns).checkpoint(eager=True)
+        write_partitioned(kept, path, time_col, partition_cols, cluster_cols)
+    for values in emptied_parts:
+        drop_partition(spark, path, partition_cols, values)
+    return sorted(months_with_loss for months_with_loss in months
+                  if any(p["gone"] > 0 for p in months[months_with_loss]))
+
+
+def drop_partition(spark: SparkSession, path: str, partition_cols: Sequence[str], values: dict) -> None:
+    """Remove one emptied leaf partition with a static ``INSERT OVERWRITE`` of no rows."""
+    empty = spark.createDataFrame([], spark.read.parquet(path).schema)
+    overwrite_leaf(spark, path, empty, partition_cols, values)
+    leaf = "/".join(f"{c}={_dir_value(values[c])}" for c in partition_cols)
+    _remove_if_empty(spark, f"{path.rstrip('/')}/{leaf}")
+
+
+def _dir_value(v) -> str:
+    import datetime as dt
+    return v.isoformat() if isinstance(v, dt.date) else str(v)
+
+
+def overwrite_leaf(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str],
+                   values: dict) -> None:
+    """Replace one leaf partition (every partition column fixed) of the table at ``path``."""
+    name = f"wakeline_maint_{uuid.uuid4().hex[:12]}"
+    view = f"{name}_rows"
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    rows.createOrReplaceTempView(view)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    try:
+        schema = spark.table(name).schema
+        data_cols = [f.name for f in schema.fields if f.name not in partition_cols]
+        spec = ", ".join(f"{c}={_sql_literal(values[c])}" for c in partition_cols)
+        select = ", ".join(f"`{c}`" for c in data_cols)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {select} FROM {view}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _remove_if_empty(spark: SparkSession, folder: str) -> None:
