@@ -266,14 +266,13 @@ def fit(toxic: list[str], clean: list[str], seed: int = 3) -> ToxicityModel:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents outside the held-out fold that ``labels`` marks; without such rows it calls nothing toxic."""
-    marked = (
-        docs.where((held_out_fold() != 0) & F.col("text").isNotNull()).select("doc_id", "text")
-        .join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
-    )
-    texts = {
-        label: [r.text for r in marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).select("text").collect()]
-        for label, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN))
-    }
+    marked = labels.where(held_out_fold() != 0).select("doc_id", "toxic").distinct()
+    texts = {}
+    for label, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN)):
+        # At most ``most`` ids, so they are safe to broadcast and their texts to collect.
+        chosen = F.broadcast(marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id"))
+        found = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
+        texts[label] = [r.text for r in sorted(found.collect())[:2 * most]]
     return fit(texts[1], texts[0])
 
 
