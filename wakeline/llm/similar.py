@@ -5,7 +5,8 @@ similarity of at least 0.75.  No link is missed:
 
 1. Documents with equal sets form one class, which takes part once.
 2. A class in a link shares at least three quarters of its shingles with others.
-   One exchange of hashed shingles counts that, and most classes end there.
+   One exchange of half of all hashed shingles finds most classes that have too
+   many of their own already in that half, and these end there.
 3. Of the rest, two linked classes share one of their rarest shingles, those up
    to the number that may differ plus one.  Classes connected in this way lie in
    one bucket.
@@ -34,6 +35,7 @@ SHINGLE = 5
 SIMILAR = 75
 # Shingles that one task counts at a time, and classes it indexes or looks up at a time.
 PART_SHINGLES, BLOCK_CLASSES = 4_000_000, 2000
+_HALF = np.uint64(1 << 63)
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
 
@@ -76,7 +78,7 @@ def _classes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     hashes = _WordHashes()
     for texts in batches:
         sets = _sets(texts, hashes)
-        yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "class": [_class_of(s) for s in sets]})
+        yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "n_lower": [np.searchsorted(s, _HALF) for s in sets], "class": [_class_of(s) for s in sets]})
 
 
 def _named_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,14 +91,16 @@ def _named_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"node": list(named), "shingles": list(named.values())})
 
 
-def _dealt(sets: pd.DataFrame, bits: int) -> pd.DataFrame:
-    """The shingles of ``sets`` in ``2**bits`` parts by their leading bits.
+def _dealt(sets: pd.DataFrame, bits: int, lower: bool = False) -> pd.DataFrame:
+    """The shingles of ``sets``, or only those with a leading bit of 0, in parts by their ``bits`` leading bits.
 
     A part receives, for all classes of the piece together, the classes, how many
     shingles each has in it, and the next 32 bits of the shingles.
     """
     every = np.frombuffer(b"".join(sets.shingles), "uint64")
     owner = np.repeat(np.arange(len(sets)), [len(s) // 8 for s in sets.shingles])
+    if lower:
+        every, owner = every[every < _HALF], owner[every < _HALF]
     part = (every >> np.uint64(64 - bits)).astype("int64")
     order = np.argsort(part, kind="stable")
     owner, cuts = owner[order], np.searchsorted(part[order], np.arange(2**bits + 1))
@@ -111,7 +115,7 @@ def _dealt(sets: pd.DataFrame, bits: int) -> pd.DataFrame:
 
 
 def _deal_texts(bits: int):
-    return lambda batches: (_dealt(sets, bits) for sets in _named_sets(batches))
+    return lambda batches: (_dealt(sets, bits, lower=True) for sets in _named_sets(batches))
 
 
 def _deal_sets(bits: int):
@@ -155,6 +159,8 @@ def _rare_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for node, own, parts in zip(batch.node, batch.shingles, batch.times):
             shingles, times = np.frombuffer(own, "uint64"), np.frombuffer(b"".join(parts), "int32")
+            if (times == 1).sum() > _may_differ(len(shingles)):
+                continue
             rare = np.lexsort((shingles, times))[:_may_differ(len(shingles)) + 1]
             yield pd.DataFrame({"key": shingles[rare[times[rare] > 1]].view("int64"), "node": node})
 
@@ -224,16 +230,19 @@ def _search_block(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
 
 def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Links between classes that connect all similar classes, as ``a`` and ``b``; every searching class has all its links."""
-    sizes = classes.where("n_shingles > 0").groupBy("class").agg(F.max("n_shingles").alias("size"))
+    sizes = classes.where("n_shingles > 0").groupBy("class").agg(F.max("n_shingles").alias("size"), F.max("n_lower").alias("lower"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    bits = lambda shingles: max(3, int(np.ceil(np.log2(max(1, shingles / PART_SHINGLES)))))
+    bits = lambda shingles: max(4, int(np.ceil(np.log2(max(1, shingles / PART_SHINGLES)))))
 
     shared = (
         texts.select("text").mapInPandas(_deal_texts(bits(total)), _DEALT)
         .groupBy("part").applyInPandas(_shared, "part int, class long, shared long")
         .groupBy("class", "part").agg(F.max("shared").alias("shared")).groupBy("class").agg(F.sum("shared").alias("shared"))
     )
-    chosen = sizes.join(shared, "class").where(F.col("shared") * 100 >= F.col("size") * SIMILAR).select("class", "size").checkpoint()
+    alone = F.col("lower") - F.coalesce("shared", F.lit(0))
+    may_differ = F.col("size") - F.ceil(F.col("size") * SIMILAR / 100)
+    # Different sets can only be similar from three shingles on.
+    chosen = sizes.where("size > 2").join(shared, "class", "left").where(alone <= may_differ).select("class", "size").checkpoint()
     chosen_total = chosen.agg(F.sum("size")).first()[0] or 0
     members = classes.join(chosen, "class").groupBy("class").agg(F.min("doc_id").alias("member")).select("member").distinct()
     sets = (
@@ -287,7 +296,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    classes = texts.select("doc_id", F.pandas_udf(_classes, "n_shingles long, class long")("text").alias("set")).select("doc_id", "set.*").checkpoint()
+    classes = texts.select("doc_id", F.pandas_udf(_classes, "n_shingles long, n_lower long, class long")("text").alias("set")).select("doc_id", "set.*").checkpoint()
     groups = connected_components(_links(texts, classes)).checkpoint()
     smallest = (
         classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
