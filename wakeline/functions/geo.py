@@ -30,30 +30,30 @@ def box_contains(lat: Column, lon: Column, corner_a: tuple[float, float],
             & lon.between(min(alon, blon), max(alon, blon)))
 
 
-def boxes_of_set(boxes: DataFrame, box_set: str,
-                 max_boxes: int = 10_000) -> list[tuple[int, tuple[float, float], tuple[float, float]]]:
-    """Collect the boxes of one set as literals.
-
-    A box set is configuration (a handful of areas), not data; the size is
-    checked so an unexpectedly large set fails loudly instead of being inlined.
-    """
+def boxes_of_set(boxes: DataFrame, box_set: str) -> list[tuple[int, tuple[float, float], tuple[float, float]]]:
+    """The boxes of one set as literals; a set is configuration, not data.  An unknown set has none."""
     rows = (boxes.where(F.col("box_set") == box_set)
-            .select("box_id", "corner_a_lat", "corner_a_lon", "corner_b_lat", "corner_b_lon")
-            .limit(max_boxes + 1).collect())
-    if len(rows) > max_boxes:
-        raise ValueError(f"box set {box_set!r} has more than {max_boxes} boxes; join instead")
+            .select("box_id", "corner_a_lat", "corner_a_lon", "corner_b_lat", "corner_b_lon").collect())
     return [(r.box_id, (r.corner_a_lat, r.corner_a_lon), (r.corner_b_lat, r.corner_b_lon))
             for r in rows]
 
 
+def in_any_box(boxes: Iterable[tuple[tuple[float, float], tuple[float, float]]],
+               lat: str = "latitude", lon: str = "longitude") -> Column:
+    """True when the position lies in at least one box; without boxes nothing does.
+
+    Written as one SQL expression, which Spark parses to a balanced tree, so
+    the comparisons reach the scan and the number of boxes is not limited.
+    """
+    between = "({} BETWEEN {!r}D AND {!r}D AND {} BETWEEN {!r}D AND {!r}D)"
+    inside = [between.format(lat, min(a[0], b[0]), max(a[0], b[0]), lon, min(a[1], b[1]), max(a[1], b[1]))
+              for a, b in boxes]
+    if not inside:
+        return F.lit(False)
+    return _valid_position(F.col(lat), F.col(lon)) & F.expr(" OR ".join(inside))
+
+
 def within_boxes(df: DataFrame, boxes: Iterable[tuple[tuple[float, float], tuple[float, float]]],
                  lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Keep rows inside at least one box (OR over boxes); a row inside several stays once."""
-    cond = None
-    for corner_a, corner_b in boxes:
-        c = box_contains(F.col(lat), F.col(lon), corner_a, corner_b)
-        cond = c if cond is None else (cond | c)
-    if cond is None:
-        return df.limit(0)
-    return df.where(cond)
-
+    """Keep rows inside at least one box; a row inside several stays once."""
+    return df.where(in_any_box(boxes, lat, lon))

@@ -54,20 +54,24 @@ def _struct_ddl(fields: Sequence[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}`: {dtype}" for name, dtype in fields)
 
 
-def _schema(specs: Sequence[FieldSpec], body_path: Sequence[str], top_strings: Sequence[str],
-            all_strings: bool = False) -> str:
+def _schema(specs: Sequence[FieldSpec], body_path: Sequence[str], all_strings: bool = False) -> str:
     inner = _struct_ddl([(s.json_key, "string" if all_strings else PARSE_TYPES[s.kind]) for s in specs])
     body = f"struct<{inner}>"
     for key in reversed(body_path[1:]):
         body = f"struct<`{key}`: {body}>"
-    top = [f"`{t}` string" for t in top_strings]
-    if body_path:
-        top.append(f"`{body_path[0]}` {body}")
-    else:
-        top.extend(f"`{s.json_key}` {'string' if all_strings else PARSE_TYPES[s.kind]}" for s in specs)
-    if not all_strings:
-        top.append("`_corrupt` string")
-    return ", ".join(top)
+    return f"struct<`{body_path[0]}`: {body}>" if body_path else body
+
+
+def parse_whole(text: Column, value_type: str) -> Column:
+    """``text`` read as one JSON value of ``value_type``, or NULL if it is anything else.
+
+    ``from_json`` alone ignores what follows the first value and accepts single
+    quotes.  Here the text stands inside an object whose last key must be reached.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, f"value {value_type}, end int, _corrupt string",
+                         {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    return F.when(parsed["_corrupt"].isNull() & (parsed["end"] == 1), parsed["value"])
 
 
 def _body(root: Column, body_path: Sequence[str]) -> Column:
@@ -107,11 +111,10 @@ def decode_fields(df: DataFrame, text_col: str, specs: Sequence[FieldSpec],
     non-finite number, timestamp that does not parse).
     """
     text = F.col(text_col)
-    parsed = fence(df.withColumn("_p", F.from_json(text, _schema(specs, body_path, ()),
-                                                   {"columnNameOfCorruptRecord": "_corrupt"})))
+    parsed = fence(df.withColumn("_p", parse_whole(text, _schema(specs, body_path))))
     p = F.col("_p")
     body = _body(p, body_path)
-    ok = p.isNotNull() & p.getField("_corrupt").isNull()
+    ok = p.isNotNull()
     values = {}
     for s in specs:
         raw = body.getField(s.json_key)
@@ -130,12 +133,12 @@ def decode_fields(df: DataFrame, text_col: str, specs: Sequence[FieldSpec],
             good = raw.isNotNull()
         values[s.column] = value.cast(KIND_TYPES[s.kind])
         ok = ok & F.coalesce(good, F.lit(False))
-    presence = F.from_json(text, _schema(specs, body_path, (), all_strings=True))
+    presence = parse_whole(text, _schema(specs, body_path, all_strings=True))
     present_body = _body(presence, body_path)
     all_present = F.lit(True)
     for s in specs:
         all_present = all_present & present_body.getField(s.json_key).isNotNull()
-    is_object = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>").isNotNull()
+    is_object = parse_whole(text, "map<string,string>").isNotNull()
     reason = (F.when(ok, F.lit(None).cast("string"))
                .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
                .when(~F.coalesce(all_present, F.lit(False)), F.lit("incomplete"))
@@ -150,7 +153,7 @@ def top_level_string(df: DataFrame, text_col: str, key: str, out_col: str) -> Da
     like one); anything else is checked exactly, lazily.
     """
     text = F.col(text_col)
-    raw = F.from_json(text, f"`{key}` string").getField(key)
+    raw = parse_whole(text, f"struct<`{key}`: string>").getField(key)
     plain = raw.rlike(_NAME) & ~raw.isin("true", "false")
     exact = string_kind_is_string(text, f"$.{key}")
     return df.withColumn(out_col, F.when(raw.isNotNull() & F.when(plain, F.lit(True)).otherwise(exact), raw))

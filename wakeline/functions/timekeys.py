@@ -22,6 +22,14 @@ def to_ts(value: str | dt.datetime | Column | None) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def utc_datetime(micros: int | None) -> dt.datetime | None:
+    """A naive UTC datetime from epoch microseconds; marks and bounds on the driver have this form.
+
+    A collected timestamp would arrive in the time zone of the driver's machine.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
 def lag_ms(start: str | Column, end: str | Column) -> Column:
     """Signed milliseconds from ``start`` to ``end``, each truncated to the millisecond.
 

@@ -15,61 +15,47 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import dedup_latest
 from wakeline.sources.tables import (
-    partition_dirs, partition_value_text, read_partitions, table_exists, with_partition_keys,
+    partition_dirs, partition_value_text, read_current, read_partitions, table_exists, with_partition_keys,
     write_partitioned, write_unpartitioned,
 )
 
 
-# Update keys are broadcast to the anti join only below this many rows (a
-# counted bound, about 50 MB of keys); above it the join shuffles both sides.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def anti_join(target: DataFrame, updates: DataFrame, keys: Sequence[str],
-              update_rows: int | None = None) -> DataFrame:
+def anti_join(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key has no match among the updates: the delete half of an upsert.
 
-    Keys compare exactly (NULL never matches).  When the caller has counted
-    the updates and they are below ``MAX_BROADCAST_KEYS``, their keys are
-    broadcast and the target is never shuffled; otherwise Spark plans a
-    shuffle join (AQE may still switch to broadcast and splits skewed keys).
+    Keys compare exactly (NULL never matches).  Spark broadcasts the keys if
+    their measured size allows it, and else shuffles both sides.
     """
-    update_keys = updates.select(*keys)
-    if update_rows is not None and update_rows <= MAX_BROADCAST_KEYS:
-        update_keys = F.broadcast(update_keys)
-    return target.join(update_keys, list(keys), "left_anti").select(*target.columns)
+    return target.join(updates.select(*keys), list(keys), "left_anti").select(*target.columns)
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
-           update_rows: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update rows replace whole target rows with the same key; other target rows stay."""
-    return (anti_join(target, updates, keys, update_rows)
+    return (anti_join(target, updates, keys)
             .unionByName(updates.select(*target.columns)))
 
 
-def touched_partitions(updates: DataFrame, partition_cols: Sequence[str]) -> tuple[list[tuple], int]:
-    """Distinct partition values of the updates and the update row count, in one small job."""
-    rows = updates.groupBy(*partition_cols).count().collect()
-    return [tuple(r[c] for c in partition_cols) for r in rows], sum(r["count"] for r in rows)
+def touched_partitions(updates: DataFrame, partition_cols: Sequence[str]) -> list[tuple]:
+    """Distinct partition values of the updates, in one small job."""
+    return [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
 
 
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                  columns: Sequence[str], time_col: str | None = None,
                  partition_cols: Sequence[str] = (), cluster_cols: Sequence[str] = ("user_id",),
                  keep_latest: Sequence[str] | None = None, layout: str = "rebalance",
-                 touched: list[tuple] | None = None, update_rows: int | None = None) -> list[tuple]:
+                 touched: list[tuple] | None = None) -> list[tuple]:
     """Upsert ``updates`` into the Parquet table at ``path``; returns the touched partitions.
 
     * A missing table is created from the updates (a full build).
     * Partitioned tables: only partitions holding update rows are rewritten.
-    * Unpartitioned tables: the new contents are checkpointed to the shared
-      checkpoint folder first, then written over the table path.
+    * Unpartitioned tables: the new contents become a new version of the
+      table; until it is complete, readers see the old one.
     * ``keep_latest``: instead of the update row always winning, the row with
       the greatest version (these columns, then the payload) wins between the
       stored and the update row -- an idempotent, order-independent merge.
     * ``layout``: 'rebalance' (default, no sampling pass) or 'range' clustering.
-    * ``touched`` / ``update_rows``: the updates' partition values and row
-      count when the caller already has them (the count gates the broadcast).
+    * ``touched``: the updates' partition values when the caller already has them.
     """
     updates = updates.select(*columns)
     if not table_exists(spark, path):
@@ -80,8 +66,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         if touched is None:
             updates = updates.persist()
             persisted = True
-            touched, update_rows = touched_partitions(
-                with_partition_keys(updates, time_col, partition_cols), partition_cols)
+            touched = touched_partitions(with_partition_keys(updates, time_col, partition_cols), partition_cols)
         if not touched:
             if persisted:
                 updates.unpersist()
@@ -89,19 +74,17 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         wanted = {tuple(partition_value_text(c, v) for c, v in zip(partition_cols, vals)) for vals in touched}
         # Only the touched partition directories are listed and read.
         existing = [p for p, vals in partition_dirs(spark, path, partition_cols) if vals in wanted]
-        stored = read_partitions(spark, path, existing)
+        stored = read_partitions(spark, path, existing, updates.schema)
         current = (stored.select(*columns) if stored is not None
                    else updates.limit(0))
     else:
         touched = []
-        current = spark.read.schema(updates.schema).parquet(path).select(*columns)
+        current = read_current(spark, path, updates.schema).select(*columns)
     if keep_latest is None:
-        merged = upsert(current, updates, keys, update_rows)
+        merged = upsert(current, updates, keys)
     else:
         candidates = current.unionByName(updates)
         merged = dedup_latest(candidates, keys, list(keep_latest))
-    if not partition_cols:
-        merged = merged.checkpoint(eager=True)
     try:
         _write(merged, path, time_col, partition_cols, cluster_cols, layout)
     finally:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import DEFAULT_BOX, box_contains, boxes_of_set, within_boxes
+from wakeline.functions.geo import DEFAULT_BOX, box_contains, boxes_of_set, in_any_box, within_boxes
 from wakeline.functions.labels import status_label, status_label_sql
 from wakeline.functions.timekeys import hour_start, to_ts
 from wakeline.plans.last_position import last_position, last_position_sql
@@ -36,11 +36,7 @@ def sentinel_rates(staged: DataFrame) -> DataFrame:
 def coordinate_issues(staged: DataFrame, area=(DEFAULT_BOX,)) -> DataFrame:
     """Staged rows whose position is unavailable (91 / 181) or outside the area."""
     unavailable = (F.col("latitude") == 91) | (F.col("longitude") == 181)
-    inside = None
-    for corner_a, corner_b in area:
-        c = box_contains(F.col("latitude"), F.col("longitude"), corner_a, corner_b)
-        inside = c if inside is None else inside | c
-    issue = F.when(unavailable, "unavailable").when(~inside, "outside_area")
+    issue = F.when(unavailable, "unavailable").when(~in_any_box(area), "outside_area")
     return (staged.select("user_id", "produced_at", "latitude", "longitude", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
 

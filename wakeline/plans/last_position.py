@@ -61,10 +61,11 @@ def refresh_last_position(spark: SparkSession, staged: DataFrame, path: str,
     upsert_table(spark, path, updates, LAST_POSITION_KEY, LAST_POSITION_COLUMNS)
 
 
-def seen_within(last: DataFrame, as_of: str | None = None, hours: int = 1) -> DataFrame:
-    """Vessels whose last report is at or after ``as_of`` minus ``hours`` (not hour-aligned)."""
+def seen_within(last: DataFrame, as_of: str | None = None, hours: int = 1,
+                column: str = "last_seen_at") -> DataFrame:
+    """Rows, by default vessels whose last report is at or after ``as_of`` minus ``hours`` (not hour-aligned)."""
     bound = to_ts(as_of) - F.expr(f"INTERVAL {hours} HOURS")
-    return last.where(F.col("last_seen_at") >= bound)
+    return last.where(F.col(column) >= bound)
 
 
 def vessel_map(last: DataFrame) -> DataFrame:
@@ -133,7 +134,13 @@ def vessel_map_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_status_counts(spark: SparkSession, tables_dir: str,
                         as_of: str = "2024-03-04 18:00:00") -> DataFrame:
-    return status_counts(last_position(stage_reports(read_raw(spark, tables_dir))), as_of)
+    """Recently seen vessels per status label.
+
+    The status is never NULL, so the latest one of a vessel seen in the last
+    hour was reported in that hour, and only that hour is read.
+    """
+    recent = seen_within(read_raw(spark, tables_dir), as_of, column="produced_at")
+    return status_counts(last_position(stage_reports(recent)), as_of)
 
 
 def recent_vessels(spark: SparkSession, tables_dir: str,

@@ -23,7 +23,9 @@ from wakeline.plans.staging import (
 )
 from wakeline.schemas import RAW_COLUMNS, RAW_SCHEMA
 from wakeline.session import new_work_dir
-from wakeline.sources.tables import read_raw, read_table, with_partition_keys, write_partitioned
+from wakeline.sources.tables import (
+    partition_dirs, read_raw, read_table, with_partition_keys, write_partitioned,
+)
 
 RAW_PARTITIONS = ("month",)
 
@@ -102,6 +104,8 @@ def rewrite_partitions(spark: SparkSession, path: str, keep: Column, time_col: s
     Kept rows are checkpointed to the shared checkpoint folder first, cutting
     the lineage to the files about to be replaced.  Returns the affected months.
     """
+    if not partition_dirs(spark, path, partition_cols):
+        return []
     table = spark.read.parquet(path)
     columns = list(columns or [c for c in table.columns if c not in partition_cols])
     top = partition_cols[0]
@@ -197,14 +201,16 @@ def _remove_if_empty(spark: SparkSession, folder: str) -> None:
 def compact_raw(spark: SparkSession, path: str, months: Sequence[int] | None = None) -> None:
     """Keep the latest consumed version of each report key in the chosen months (all by default).
 
-    Each month is rewritten in place of the old one, sorted by vessel and time;
+    Each month is rewritten in place of the old one, its files in the order of vessel and time;
     running it again changes nothing.
     """
+    if not partition_dirs(spark, path, RAW_PARTITIONS):
+        return
     table = spark.read.parquet(path)
     if months is not None:
         table = table.where(F.col("month").isin(*months))
     latest = latest_versions(table.select(*RAW_COLUMNS))
-    write_partitioned(latest, path, "produced_at", RAW_PARTITIONS, ["user_id"])
+    write_partitioned(latest, path, "produced_at", RAW_PARTITIONS, ["user_id"], layout="range")
 
 
 def raw_expiry_keep(as_of: str | None) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.sentinels import sentinel_to_null
-from wakeline.functions.timekeys import lag_ms, to_ts
+from wakeline.functions.timekeys import lag_ms, to_ts, utc_datetime
 from wakeline.operators.dedup import dedup_latest
 from wakeline.operators.upsert import anti_join, upsert_table
 from wakeline.schemas import RAW_COLUMNS, REPORT_KEY, STAGED_COLUMNS, STAGED_SCHEMA
@@ -73,12 +73,12 @@ def staged_lags(raw: DataFrame) -> DataFrame:
 
 
 def high_water_mark(df: DataFrame, column: str = "produced_at") -> dt.datetime | None:
-    """The greatest value of ``column`` as a driver-side scalar (None for an empty frame).
+    """The greatest value of ``column`` in UTC as a driver-side scalar (None for an empty frame).
 
     Collected as one value so later filters see a literal: Parquet row groups
     and month partitions before it are skipped.
     """
-    return df.agg(F.max(column).alias("m")).collect()[0]["m"]
+    return utc_datetime(df.agg(F.unix_micros(F.max(column)).alias("m")).collect()[0]["m"])
 
 
 def since_mark(df: DataFrame, mark: dt.datetime | None, column: str = "produced_at") -> DataFrame:
@@ -91,7 +91,7 @@ def since_mark(df: DataFrame, mark: dt.datetime | None, column: str = "produced_
         return df
     if "month" in df.columns and column == "produced_at":
         df = df.where(F.col("month") >= F.lit(mark.year * 100 + mark.month))
-    return df.where(F.col(column) >= F.lit(mark))
+    return df.where(F.col(column) >= to_ts(mark))
 
 
 def staging_mark(spark: SparkSession, path: str) -> dt.datetime | None:
@@ -100,8 +100,7 @@ def staging_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     if not dirs:
         return None
     newest = max(dirs, key=lambda d: (int(d[1][0]), d[1][1]))[0]
-    df = read_partitions(spark, path, [newest])
-    return high_water_mark(df)
+    return high_water_mark(read_partitions(spark, path, [newest], STAGED_SCHEMA))
 
 
 def read_staging(spark: SparkSession, path: str, since=None) -> DataFrame:
@@ -144,18 +143,26 @@ def refresh_staging_slice(spark: SparkSession, raw: DataFrame, path: str,
         build_staging(spark, raw, path)
         return staging_mark(spark, path), None
     slice_ = stage_reports(since_mark(raw, mark)).persist()
+    try:
+        return _replace_slice(spark, path, mark, slice_), slice_
+    except Exception:
+        slice_.unpersist()
+        raise
+
+
+def _replace_slice(spark: SparkSession, path: str, mark: dt.datetime, slice_: DataFrame) -> dt.datetime:
+    """Upsert a staged slice; returns the newest staged time after it."""
     # One small job gives both the partitions the slice touches and its newest time.
     per_part = (with_partition_keys(slice_, "produced_at", STAGED_PARTITIONS)
                 .groupBy(*STAGED_PARTITIONS)
-                .agg(F.max("produced_at").alias("m"), F.count(F.lit(1)).alias("n")).collect())
+                .agg(F.unix_micros(F.max("produced_at")).alias("m")).collect())
     if not per_part:
-        return mark, slice_
+        return mark
     touched = [tuple(r[c] for c in STAGED_PARTITIONS) for r in per_part]
-    newest = max(r["m"] for r in per_part)
+    newest = utc_datetime(max(r["m"] for r in per_part))
     upsert_table(spark, path, slice_, REPORT_KEY, STAGED_COLUMNS, "produced_at",
-                 STAGED_PARTITIONS, ["user_id"], touched=touched,
-                 update_rows=sum(r["n"] for r in per_part))
-    return max(mark, newest), slice_
+                 STAGED_PARTITIONS, ["user_id"], touched=touched)
+    return max(mark, newest)
 
 
 # --------------------------------------------------------------------------------------
@@ -210,7 +217,7 @@ def late_rows_missed_by_mark(spark: SparkSession, tables_dir: str,
     if mark is None:
         late = late.limit(0)
     else:
-        late = late.where(F.col("produced_at") < F.lit(mark))
+        late = late.where(F.col("produced_at") < to_ts(mark))
     return late.select("user_id", "produced_at", "consumed_at",
                        lag_ms("produced_at", "consumed_at").alias("lateness_ms"))
 

@@ -59,15 +59,17 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only when
-    neither is set -- a local session, as in tests -- a fresh folder is created
-    and registered, so ``DataFrame.checkpoint()`` works too.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A local
+    session without one, as in tests, gets a fresh folder, registered so that
+    ``DataFrame.checkpoint()`` works too; on a cluster a missing one is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="wakeline-ckpt-")
             spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,11 @@ from wakeline.schemas import (
     BOX_SCHEMA, ENVELOPE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA,
 )
 
+# Unpartitioned tables are folders of versions with this prefix.
+VERSION = "version-"
+# Versions written by this process, by table, oldest first.
+_own_versions: dict[str, list[str]] = {}
+
 # Schemas of the input tables a deployment provides, by table name.
 INPUT_SCHEMAS = {
     "position_reports": RAW_SCHEMA,
@@ -41,19 +47,6 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer partitions.
-
-    Per-row parsing is CPU-bound; an input of a few large files (or one
-    row group) would otherwise parse in a few tasks.  Inputs that already
-    have enough partitions -- the normal case at scale -- are left untouched.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "position_reports")
 
@@ -92,23 +85,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     With ``partition_cols`` (month, then UTC day of ``time_col``) only the
     partition directories at or after ``since`` are listed and read; the
     timestamp bound then skips Parquet row groups inside them.  Without, the
-    whole table is listed and the bound is applied as a filter.
+    whole table is listed and the bound is applied as a filter.  ``since`` is
+    UTC.  A table without rows gives an empty frame.
     """
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if since is None:
-        return spark.read.parquet(path).select(cols)
+        return read_current(spark, path, schema).select(cols)
     bound = _as_datetime(since)
     if partition_cols:
         lower = {"month": str(bound.year * 100 + bound.month), "day": bound.date().isoformat()}
         keep = [p for p, vals in partition_dirs(spark, path, partition_cols)
                 if all((int(v) >= int(lower[c])) if c == "month" else (v >= lower[c])
                        for c, v in zip(partition_cols, vals))]
-        df = read_partitions(spark, path, keep)
+        df = read_partitions(spark, path, keep, schema)
         if df is None:
             return spark.createDataFrame([], schema)
     else:
-        df = spark.read.parquet(path)
-    return df.where(F.col(time_col) >= F.lit(bound)).select(cols)
+        df = read_current(spark, path, schema)
+    return df.where(F.col(time_col) >= to_ts(bound)).select(cols)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -138,27 +132,42 @@ def partition_dirs(spark: SparkSession, path: str, partition_cols: Sequence[str]
     return [(p.toString(), vals) for p, vals in level]
 
 
-def read_partitions(spark: SparkSession, path: str, partition_paths: Sequence[str]) -> DataFrame | None:
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions of an unpartitioned table, oldest first."""
+    fs, root = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(n for n in names if n.startswith(VERSION) and fs.exists(_fs(spark, f"{path}/{n}/_SUCCESS")[1]))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A partitioned table, or the newest complete version of an unpartitioned one."""
+    versions = committed_versions(spark, path)
+    return spark.read.schema(schema).parquet(f"{path}/{versions[-1]}" if versions else path)
+
+
+def read_partitions(spark: SparkSession, path: str, partition_paths: Sequence[str],
+                    schema: T.StructType) -> DataFrame | None:
     """Read only the given partition directories of a table (partition columns kept)."""
     if not partition_paths:
         return None
-    return spark.read.option("basePath", path).parquet(*partition_paths)
+    return spark.read.schema(schema).option("basePath", path).parquet(*partition_paths)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a write committed into ``path``.
 
     A static write leaves ``_SUCCESS``; a dynamic partition overwrite commits
-    only partition folders, so any visible entry also counts.
+    only partition folders, so any visible entry also counts.  A version of an
+    unpartitioned table counts once it is complete.
     """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return False
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
-        if name == "_SUCCESS" or not name.startswith(("_", ".")):
+        if name == "_SUCCESS" or not name.startswith(("_", ".", VERSION)):
             return True
-    return False
+    return bool(committed_versions(spark, path))
 
 
 def with_partition_keys(df: DataFrame, time_col: str, partition_cols: Sequence[str]) -> DataFrame:
@@ -199,6 +208,21 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, partition_cols: S
 
 def write_unpartitioned(df: DataFrame, path: str, cluster_cols: Sequence[str],
                         layout: str = "rebalance") -> None:
-    """Overwrite an unpartitioned table, rows clustered by ``cluster_cols``."""
+    """Write the rows as a new version of an unpartitioned table, clustered by ``cluster_cols``.
+
+    The version counts once its write has succeeded; a failed one leaves the
+    table as it was.  ``df`` may read the current version.  Of the versions that
+    this process wrote, the one before the previous is removed, so a reader that
+    started before a write can finish; versions of other processes stay.
+    """
+    spark = df.sparkSession
+    versions = committed_versions(spark, path)
+    number = int(versions[-1][len(VERSION):].split("-")[0]) + 1 if versions else 1
+    version = f"{path}/{VERSION}{number:09d}-{uuid.uuid4().hex[:8]}"
     df = df.hint("rebalance") if layout == "rebalance" else df.repartitionByRange(*cluster_cols)
-    df.sortWithinPartitions(*cluster_cols).write.mode("overwrite").parquet(path)
+    df.sortWithinPartitions(*cluster_cols).write.parquet(version)
+    own = _own_versions.setdefault(path, [])
+    own.append(version)
+    while len(own) > 2:
+        fs, old = _fs(spark, own.pop(0))
+        fs.delete(old, True)

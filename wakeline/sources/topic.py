@@ -17,7 +17,7 @@ from wakeline.functions.jsonfields import FieldSpec, decode_fields
 from wakeline.functions.timekeys import to_ts
 from wakeline.operators.dedup import dedup_latest
 from wakeline.schemas import REPORT_FIELDS, TOPIC_COLUMNS, WIRE_COLUMNS, WIRE_TIMESTAMP_FORMAT
-from wakeline.sources.tables import read_input, read_raw, spread_if_narrow
+from wakeline.sources.tables import read_input, read_raw
 
 # Topic message keys and their kinds, in wire order.
 TOPIC_FIELDS = [
@@ -41,10 +41,11 @@ TOPIC_FIELDS = [
 def classify_records(records: DataFrame) -> DataFrame:
     """Topic records with the decoded report columns and a ``reject_reason`` (NULL if accepted).
 
-    Reasons: ``malformed`` (not a JSON object), ``incomplete`` (a key missing
-    or null), ``mistyped`` (wrong kind, integer out of range, bad timestamp).
+    Reasons: ``malformed`` (not UTF-8 text of one JSON object), ``incomplete``
+    (a key missing or null), ``mistyped`` (wrong kind, integer out of range, bad timestamp).
     """
-    text = records.withColumn("_text", F.col("value").cast("string"))
+    text = F.col("value").cast("string")
+    text = records.withColumn("_text", F.when(F.is_valid_utf8(text), text))
     decoded = decode_fields(text, "_text", TOPIC_FIELDS)
     return decoded.drop("_text")
 
@@ -118,8 +119,8 @@ def write_topic_batch(values: DataFrame, servers: str, topic: str) -> None:
 # Jobs over a tables folder.
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records of a tables folder, spread for parsing when the file is narrow."""
-    return spread_if_narrow(read_input(spark, tables_dir, "topic_messages"))
+    """Topic records of a tables folder."""
+    return read_input(spark, tables_dir, "topic_messages")
 
 
 def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def encode_reports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wire_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every raw report and decode it back; the result equals the input without consumed_at."""
-    raw = spread_if_narrow(read_raw(spark, tables_dir))
+    raw = read_raw(spark, tables_dir)
     values = encode_reports(raw).select(F.lit(0).alias("msg_partition"), F.lit(0).cast("bigint").alias("msg_offset"),
                                         F.lit(None).cast("timestamp").alias("msg_ts"),
                                         F.col("value").cast("binary").alias("value"))
