@@ -16,6 +16,7 @@ from wakeline.schemas import RAW_SCHEMA
 from wakeline.sources.feed import classify_envelopes, of_type
 from wakeline.sources.tables import read_raw
 from wakeline.sources.topic import classify_records
+from wakeline.streaming.summaries import merge_staged_batch
 
 # Two runs across midnight UTC, each with marks read back from the tables.
 ZONE_JOB = """
@@ -56,6 +57,17 @@ def test_a_failed_write_leaves_the_last_positions(spark, small_dir, tmp_path):
     assert {r.user_id for r in read_last_position(spark, path).collect()} == {r.user_id for r in before}
 
 
+def test_tied_versions_stage_alike_in_one_batch_or_two(spark, small_dir, tmp_path):
+    one = read_raw(spark, small_dir).limit(1).cache()
+    tied = [one.withColumns({"cog": F.lit(c).cast("float"), "rate_of_turn": F.lit(r).cast("smallint")}) for c, r in ((360, 5), (90, -128), (90, 3))]
+    merge_staged_batch(spark, tied[0].union(tied[1]).union(tied[2]), f"{tmp_path}/one")
+    for batch in (tied[2], tied[0], tied[1]):
+        merge_staged_batch(spark, batch, f"{tmp_path}/three")
+    want = staging.stage_reports(tied[0].union(tied[1]).union(tied[2])).collect()
+    assert want[0].cog is None
+    assert staging.read_staging(spark, f"{tmp_path}/one").collect() == staging.read_staging(spark, f"{tmp_path}/three").collect() == want
+
+
 def test_tables_without_rows(spark, small_dir, tmp_path):
     raw, none = read_raw(spark, small_dir), spark.createDataFrame([], RAW_SCHEMA)
     staged, landed, last = f"{tmp_path}/staged", f"{tmp_path}/raw", f"{tmp_path}/last"

@@ -25,6 +25,12 @@ def sentinel_to_null(column: str) -> Column:
     return F.when(c == F.lit(value).cast(type_name), F.lit(None).cast(type_name)).otherwise(c)
 
 
+def null_to_sentinel(column: str) -> Column:
+    """The sentinel of ``column`` where it is NULL: the reverse of ``sentinel_to_null``."""
+    value, type_name = SENTINELS[column]
+    return F.coalesce(F.col(column), F.lit(value).cast(type_name))
+
+
 def null_sentinels(df: DataFrame) -> DataFrame:
     """Replace the four sentinels with NULL; every other value stays as it is."""
     return df.withColumns({c: sentinel_to_null(c).alias(c) for c in SENTINELS if c in df.columns})

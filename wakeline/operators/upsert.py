@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import dedup_latest
@@ -43,7 +43,7 @@ def touched_partitions(updates: DataFrame, partition_cols: Sequence[str]) -> lis
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                  columns: Sequence[str], time_col: str | None = None,
                  partition_cols: Sequence[str] = (), cluster_cols: Sequence[str] = ("user_id",),
-                 keep_latest: Sequence[str] | None = None, layout: str = "rebalance",
+                 keep_latest: Sequence[str | Column] | None = None, layout: str = "rebalance",
                  touched: list[tuple] | None = None) -> list[tuple]:
     """Upsert ``updates`` into the Parquet table at ``path``; returns the touched partitions.
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.sentinels import sentinel_to_null
+from wakeline.functions.sentinels import SENTINELS, null_to_sentinel, sentinel_to_null
 from wakeline.functions.timekeys import lag_ms, to_ts, utc_datetime
 from wakeline.operators.dedup import dedup_latest
 from wakeline.operators.upsert import anti_join, upsert_table
@@ -35,6 +35,12 @@ STAGED_PARTITIONS = ("month", "day")
 TIE_BREAK = [c for c in RAW_COLUMNS if c not in ("user_id", "produced_at", "consumed_at")]
 
 
+def staged_version() -> list[Column]:
+    """The order of versions on staged columns: the same row wins as before staging."""
+    names = ["utc_second" if c == "timestamp" else c for c in TIE_BREAK]
+    return [F.col("consumed_at"), *[null_to_sentinel(c) if c in SENTINELS else F.col(c) for c in names]]
+
+
 def latest_versions(raw: DataFrame) -> DataFrame:
     """Per (user_id, produced_at), the raw row with the greatest consumed_at (ties on payload)."""
     return dedup_latest(raw.select(*RAW_COLUMNS), REPORT_KEY, ["consumed_at"], TIE_BREAK)

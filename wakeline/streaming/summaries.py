@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.operators.latest import latest_value
 from wakeline.operators.upsert import upsert_table
 from wakeline.plans.last_position import VALUE_COLUMNS
-from wakeline.plans.staging import STAGED_PARTITIONS, stage_reports
+from wakeline.plans.staging import STAGED_PARTITIONS, stage_reports, staged_version
 from wakeline.schemas import (
     LAST_POSITION_COLUMNS, LAST_POSITION_KEY, RAW_SCHEMA, REPORT_KEY, STAGED_COLUMNS,
 )
@@ -70,7 +70,7 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, staging_path: str)
     """Stage one batch of raw rows and merge it into the staging table, latest version winning."""
     staged = stage_reports(batch.select(*[f.name for f in RAW_SCHEMA.fields]))
     upsert_table(spark, staging_path, staged, REPORT_KEY, STAGED_COLUMNS, "produced_at",
-                 STAGED_PARTITIONS, ["user_id"], keep_latest=["consumed_at"])
+                 STAGED_PARTITIONS, ["user_id"], keep_latest=staged_version())
 
 
 def start_staging_stream(raw_stream: DataFrame, staging_path: str, checkpoint: str,
