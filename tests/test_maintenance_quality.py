@@ -27,8 +27,14 @@ def _local(path):
     return path.replace("file:", "", 1)
 
 
+def _with_files(path):
+    """Partition folders below ``path`` that hold data; an emptied one may stay as a folder."""
+    root = _local(path)
+    return sorted(d for d in os.listdir(root) if "=" in d and any(f.endswith(".parquet") for _, _, names in os.walk(f"{root}/{d}") for f in names))
+
+
 def _months(path):
-    return sorted(d for d in os.listdir(_local(path)) if d.startswith("month="))
+    return _with_files(path)
 
 
 def test_compaction_is_idempotent_and_keeps_layout(spark, tables):
@@ -148,7 +154,7 @@ def test_retention_in_a_month_with_untouched_days_drops_only_emptied_days(spark,
     as_of = "2025-03-02 12:00:00"
     maintenance.rewrite_partitions(spark, path, maintenance.staged_expiry_keep(as_of), "produced_at",
                                    STAGED_PARTITIONS)
-    days_after = sorted(os.listdir(_local(f"{path}/month=202403")))
+    days_after = _with_files(f"{path}/month=202403")
     assert "day=2024-03-01" not in days_after and "day=2024-03-02" in days_after
     assert _months(path) == ["month=202403"]
     for d in untouched:

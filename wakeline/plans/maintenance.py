@@ -133,9 +133,6 @@ def rewrite_partitions(spark: SparkSession, path: str, keep: Column, time_col: s
         kept = with_partition_keys(kept, time_col, partition_cols)
         kept = kept.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
         overwrite_top_partitions(spark, path, kept, partition_cols, whole)
-        for month in whole:
-            if all(p["gone"] == p["rows"] for p in months[month]):
-                _remove_if_empty(spark, f"{path.rstrip('/')}/{top}={month}")
     if partly_parts:
         cond = None
         for values in partly_parts:
@@ -153,16 +150,9 @@ def rewrite_partitions(spark: SparkSession, path: str, keep: Column, time_col: s
 
 
 def drop_partition(spark: SparkSession, path: str, partition_cols: Sequence[str], values: dict) -> None:
-    """Remove one emptied leaf partition with a static ``INSERT OVERWRITE`` of no rows."""
+    """Empty one leaf partition with a static ``INSERT OVERWRITE`` of no rows; its folder stays."""
     empty = spark.createDataFrame([], spark.read.parquet(path).schema)
     overwrite_leaf(spark, path, empty, partition_cols, values)
-    leaf = "/".join(f"{c}={_dir_value(values[c])}" for c in partition_cols)
-    _remove_if_empty(spark, f"{path.rstrip('/')}/{leaf}")
-
-
-def _dir_value(v) -> str:
-    import datetime as dt
-    return v.isoformat() if isinstance(v, dt.date) else str(v)
 
 
 def overwrite_leaf(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str],
@@ -186,15 +176,6 @@ def overwrite_leaf(spark: SparkSession, path: str, rows: DataFrame, partition_co
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _remove_if_empty(spark: SparkSession, folder: str) -> None:
-    """Remove a partition folder the overwrite just left empty (never a folder with entries)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory() and len(fs.listStatus(jpath)) == 0:
-        fs.delete(jpath, False)
-
-
 # --------------------------------------------------------------------------------------
 # Maintenance operations.
 

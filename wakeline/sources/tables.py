@@ -112,10 +112,10 @@ def _fs(spark: SparkSession, path: str):
 
 
 def partition_dirs(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> list[tuple[str, tuple]]:
-    """List a table's partition directories as (path, values) without a Spark job.
+    """List a table's partition directories that hold files as (path, values), without a Spark job.
 
-    Only directory names are listed (one call per partition level), so the
-    cost grows with the number of partitions, not files.
+    The cost grows with the number of partitions.  Folders that retention has
+    emptied do not count.
     """
     fs, root = _fs(spark, path)
     level = [(root, ())]
@@ -129,7 +129,7 @@ def partition_dirs(spark: SparkSession, path: str, partition_cols: Sequence[str]
                 if st.isDirectory() and name.startswith(col + "="):
                     nxt.append((st.getPath(), vals + (name.split("=", 1)[1],)))
         level = nxt
-    return [(p.toString(), vals) for p, vals in level]
+    return [(p.toString(), vals) for p, vals in level if fs.listStatus(p)]
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
