@@ -26,6 +26,8 @@ from wakeline.llm.corpus import read_corpus
 LEAST_PAGES, NODE_SHARE = 4, 10
 # Nodes below this importance are removed; content counts for this part of the importance, presentation for the rest.
 LEAST_IMPORTANCE, CONTENT_PART = 0.3, 0.9
+# The pages of a host are dealt to this many shares, each with the nodes of the host, so a large host is not one task.
+HOST_SHARES = 64
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -209,9 +211,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     without a host are read without a style tree.  A column ``text`` is replaced.
     """
     kept = [c for c in pages.columns if c.lower() != "text"]
-    low = unimportant_nodes(pages.select("html", host_of("url").alias("host"))).withColumnRenamed("host", "__host").withColumnRenamed("low", "__low")
+    low = unimportant_nodes(pages.select("html", host_of("url").alias("host"))).select(
+        F.col("host").alias("__host"), F.col("low").alias("__low"), F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("__share"))
+    share = F.pmod(F.xxhash64("html"), F.lit(HOST_SHARES))
     return (
-        pages.select(*kept).join(low, host_of("url") == F.col("__host"), "left")
+        pages.select(*kept).join(low, (host_of("url") == F.col("__host")) & (share == F.col("__share")), "left")
         .withColumn("text", F.pandas_udf(_texts, "string")("html", "__low")).select(*kept, "text")
     )
 
