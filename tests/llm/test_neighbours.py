@@ -32,3 +32,17 @@ def test_copies_ties_and_unfit_vectors(spark):
     assert got[0] == [(i, 0.0) for i in range(1, 11)] and got[39] == [(i, 0.0) for i in range(10)]
     assert got[101] == [(i, 1.0) for i in range(10)] and set(got) == {*range(40), 100, 101}
     assert nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_long_vectors_find_all_their_neighbours(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(1500, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[:20] *= 8
+    points[20:25] *= 1000
+    rows = [(i, v.tolist()) for i, v in enumerate(points)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors(frame, F.col("vec_id") < 40).collect()
+    want = brute(rows, lambda i: i < 40)
+    assert len(got) == 400
+    assert sum(r.vec_id in {j for _, j in want[r.query_id]} for r in got) >= 360

@@ -4,7 +4,8 @@ Each table cuts a few Gaussian projections of a vector into cells; a bucket is o
 combination of cells.  A query visits its own bucket and then the neighbouring
 ones in the order in which they are likely to hold near vectors: by the squared
 distances from the query to the cell borders it crosses.  Rows of the visited
-buckets are ranked by their exact distance.
+buckets are ranked by their exact distance.  Queries that find too few rows, such
+as vectors far longer than the others, go on to wider cells and at last to all rows.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.corpus import read_corpus
+from wakeline.session import checkpoint_root
 
 # Tables, projections per table, buckets visited per table, and the width of a cell for vectors of length 1.
 TABLES, PROJECTIONS, PROBES, CELL = 4, 3, 15, 1.5
+# How much wider the cells are for queries that found too few rows before.
+WIDER = (4, 16)
 # Rows used to measure the usual length of a vector, and rows and queries of a bucket that one task compares at a time.
 SCALE_ROWS, BLOCK_ROWS, BLOCK_QUERIES = 1000, 4096, 4096
 
@@ -31,7 +35,7 @@ def valid_vector(vector: str) -> Column:
     return F.coalesce(~unfit & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _buckets(scale: float, seed: int, probes: int):
+def _buckets(width: float, seed: int, probes: int):
     """A function from batches of vectors to batches of their buckets, ``probes`` per table."""
     moves = np.array(list(itertools.product((0, -1, 1), repeat=PROJECTIONS)))
 
@@ -42,7 +46,7 @@ def _buckets(scale: float, seed: int, probes: int):
                 random = np.random.default_rng([seed, size])
                 for table in range(TABLES):
                     axes = random.normal(size=(size, PROJECTIONS))
-                    cells = points @ axes / (CELL * scale) + random.uniform(size=PROJECTIONS)
+                    cells = points @ axes / width + random.uniform(size=PROJECTIONS)
                     home = np.floor(cells)
                     below = cells - home
                     # Squared distance to the border that each move crosses, summed over the projections.
@@ -81,8 +85,29 @@ def _nearest(keep: int):
     return rank
 
 
+def _compared(rows: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest rows of each query in each bucket, every pair once.
+
+    Buckets are compared in blocks, so a bucket may hold any share of the rows or queries.
+    """
+    def blocks(frame: DataFrame, name: str, size: int) -> DataFrame:
+        return frame.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    sizes = blocks(rows, "row_blocks", BLOCK_ROWS).join(blocks(queries, "query_blocks", BLOCK_QUERIES), "bucket")
+    own = lambda blocks: F.pmod(F.xxhash64("first_id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    dealt_rows = rows.join(sizes, "bucket").withColumn("i", own("row_blocks")).withColumn("j", every("query_blocks"))
+    dealt_queries = queries.join(sizes, "bucket").withColumn("j", own("query_blocks")).withColumn("i", every("row_blocks"))
+    return (
+        dealt_rows.select("bucket", "i", "j", "first_id", "vector").groupBy("bucket", "i", "j")
+        .cogroup(dealt_queries.select("bucket", "i", "j", "first_id", "vector").groupBy("bucket", "i", "j"))
+        .applyInPandas(_nearest(keep), "query_first long, first_id long, score double")
+        .groupBy("query_first", "first_id").agg(F.min("score").alias("score"))
+    )
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: int = PROBES, seed: int = 5) -> DataFrame:
-    """The ``k`` nearest rows found for each row that ``is_query`` selects, itself left out.
+    """The ``k`` nearest rows found for each row that ``is_query`` selects, itself left out; fewer only if there are no more.
 
     ``vectors`` has vec_id and embedding; other columns only serve ``is_query``.
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance; ties
@@ -92,6 +117,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: i
     ``k + 1`` smallest ids can be among the nearest.  An id that repeats with one
     vector counts once.
     """
+    checkpoint_root(vectors.sparkSession)
     fit = vectors.where(F.col("vec_id").isNotNull() & valid_vector("embedding")).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
@@ -104,35 +130,38 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: i
         .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
         .withColumn("first_id", F.col("ids")[0])
     )
-    asking = fit.where("asks").select("vec_id", "vector").distinct().join(groups.select("vector", "first_id"), "vector")
+    asking = fit.where("asks").select("vec_id", "vector").distinct().join(groups.select("vector", "first_id"), "vector").checkpoint()
     schema = "first_id long, vector array<float>, bucket string"
     as_float = F.col("vector").cast("array<float>") if dict(fit.dtypes)["vector"] == "array<float>" else F.col("vector")
     schema = schema if dict(fit.dtypes)["vector"] == "array<float>" else schema.replace("float", "double")
-    rows = groups.select("first_id", as_float.alias("vector")).mapInPandas(_buckets(scale, seed, 1), schema)
-    queries = asking.select("first_id", as_float.alias("vector")).distinct().mapInPandas(_buckets(scale, seed, probes), schema)
-
-    # Buckets are compared in blocks, so a bucket may hold any share of the rows or queries.
-    def blocks(frame: DataFrame, name: str, size: int) -> DataFrame:
-        return frame.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    sizes = blocks(rows, "row_blocks", BLOCK_ROWS).join(blocks(queries, "query_blocks", BLOCK_QUERIES), "bucket")
-    own = lambda blocks: F.pmod(F.xxhash64("first_id"), F.col(blocks)).cast("int")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    dealt_rows = rows.join(sizes, "bucket").withColumn("i", own("row_blocks")).withColumn("j", every("query_blocks"))
-    dealt_queries = queries.join(sizes, "bucket").withColumn("j", own("query_blocks")).withColumn("i", every("row_blocks"))
-    found = (
-        dealt_rows.select("bucket", "i", "j", "first_id", "vector").groupBy("bucket", "i", "j")
-        .cogroup(dealt_queries.select("bucket", "i", "j", "first_id", "vector").groupBy("bucket", "i", "j"))
-        .applyInPandas(_nearest(k + 1), "query_first long, first_id long, score double")
-        .groupBy("query_first", "first_id").agg(F.min("score").alias("score"))
-    )
+    every_row = groups.select("first_id", as_float.alias("vector"))
+    left = asking.select("first_id", as_float.alias("vector")).distinct()
     best = Window.partitionBy("query_first").orderBy("score", "first_id")
+
+    def hashed(frame: DataFrame, wider: int, probes: int) -> DataFrame:
+        return frame.mapInPandas(_buckets(CELL * scale * wider, seed, probes), schema)
+
+    def search(rows: DataFrame, queries: DataFrame) -> DataFrame:
+        """The nearest rows of each query with all their ids, among the rows that share a bucket with it."""
+        return (
+            _compared(rows, queries, k + 1).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+            .join(groups.select("first_id", "ids"), "first_id").select("query_first", "first_id", "score", "ids").checkpoint()
+        )
+
+    found = search(hashed(every_row, 1, 1), hashed(left, 1, probes))
+    for wider in (*WIDER, None):
+        # A query finds itself too, so it needs more than k ids.
+        done = found.groupBy(F.col("query_first").alias("first_id")).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)
+        left = left.join(done.select("first_id"), "first_id", "left_anti").checkpoint()
+        if left.isEmpty():
+            break
+        # New names for the columns, since rows and queries come from the same frame.
+        by_size = lambda frame: frame.select(F.col("first_id").alias("first_id"), F.col("vector").alias("vector"), F.size("vector").cast("string").alias("bucket"))
+        more = search(by_size(every_row), by_size(left)) if wider is None else search(hashed(every_row, wider, 1), hashed(left, wider, 3**PROJECTIONS))
+        found = found.union(more).dropDuplicates(["query_first", "first_id"])
+
+    near = found.groupBy("query_first").agg(F.collect_list(F.struct("score", "ids")).alias("near"))
     final = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    near = (
-        found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
-        .join(groups.select("first_id", "ids"), "first_id")
-        .groupBy("query_first").agg(F.collect_list(F.struct("score", "ids")).alias("near"))
-    )
     return (
         asking.select(F.col("vec_id").alias("query_id"), F.col("first_id").alias("query_first")).join(near, "query_first")
         .select("query_id", F.explode("near").alias("near"))
