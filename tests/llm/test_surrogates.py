@@ -57,3 +57,11 @@ def test_surrogates_that_coincide_are_drawn_again(spark):
     docs = spark.createDataFrame([(n,) for n in [*numbers, taken]], "text string")
     got = [r.text for r in with_surrogates(docs, "k").collect()]
     assert len(set(got)) == 31 and taken not in got
+
+
+def test_names_never_run_out(spark):
+    # More family names than there are invented words of four sounds.
+    names = spark.range(70_000).selectExpr("concat('X', translate(lpad(id, 5, '0'), '0123456789', 'abcdefghij')) AS name")
+    got = with_surrogates(names.selectExpr("concat('Mr ', name, ', Mrs ', name) AS text"), "k").selectExpr("split(text, ', ') AS t")
+    got = got.selectExpr("substring(t[0], 4) AS mr", "substring(t[1], 5) AS mrs").collect()
+    assert len({r.mr for r in got}) == 70_000 and all(r.mr == r.mrs for r in got)

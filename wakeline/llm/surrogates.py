@@ -5,6 +5,8 @@ a title are replaced by invented ones of the same kind and form.  A surrogate
 follows from a secret key and from the entity however it is written, so it is the
 same everywhere in the corpus.  Entities whose surrogates would coincide, or
 would equal another real entity, draw again, so different ones stay different.
+Surrogates grow as they draw again, so free ones do not run out.  Family and given
+names have surrogates of their own, so a person keeps the name under any title.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ _IP = rf"(?<![0-9A-Za-z.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9A-Za-z]|\.[0-9])"
 # Titles before a name, by gender.
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
+_TITLE = rf"^(?:{_FEMALE}|{_MALE})\.? "
 ENTITY = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}",
     _IP,
@@ -33,6 +36,8 @@ ENTITY = "|".join([
 # Texts without any of these hold no entity.
 _SIGN = rf"[0-9@]|(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}"
 _HEX = "0123456789abcdef"
+# E-mail addresses and numbers keep their length for so many draws; names have no length to keep.
+SAME_LENGTH = 4
 # Sounds for invented words, one for each hexadecimal digit.
 _LATIN = ["ba", "de", "fi", "go", "ha", "ke", "li", "mo", "na", "pe", "ri", "so", "ta", "ve", "wi", "zo"]
 _CYRILLIC = ["ба", "де", "фи", "го", "ха", "ке", "ли", "мо", "на", "пе", "ри", "со", "та", "ве", "ви", "зо"]
@@ -52,11 +57,27 @@ def plain_form(kind: Column, entity: Column) -> Column:
     """The entity without the differences in writing that do not change whom it names."""
     return (
         F.when(kind.isin("email", "ip"), F.lower(entity))
-        .when(kind == "name", F.regexp_replace(F.lower(entity), r"\.? ", " "))
         .otherwise(F.regexp_replace(entity, "[^0-9]", ""))
     )
 
 
+def parts_of(entity: Column, female: Column) -> Column:
+    """Kind, plain form and writing of each part that has its own surrogate: given and family name, or the whole entity."""
+    part = lambda kind, plain, written: F.struct(kind.alias("kind"), plain.alias("plain"), written.alias("written"))
+
+    def names(words: Column) -> Column:
+        family = part(F.lit("family"), F.lower(F.element_at(words, -1)), F.element_at(words, -1))
+        given = part(F.lit("given"), F.concat(F.when(female, "f ").otherwise("m "), F.lower(words[0])), words[0])
+        return F.when(F.size(words) == 2, F.array(given, family)).otherwise(F.array(family))
+
+    return with_value(kind_of(entity), lambda kind: F.when(
+        kind == "name", with_value(F.split(F.regexp_replace(entity, _TITLE, ""), " "), names)).otherwise(F.array(part(kind, plain_form(kind, entity), entity))))
+
+
+def _is_female(entity: Column) -> Column:
+    return entity.rlike(rf"^(?:{_FEMALE})\.? ")
+
+
 def _drawn(key: str, *parts: Column) -> Column:
     """64 hexadecimal digits that follow from the key and the parts."""
     return F.sha2(F.concat_ws("|", F.lit(key), *parts).cast("binary"), 256)
@@ -75,45 +96,48 @@ def _letters(text: Column, drawn: Column) -> Column:
         .when(c.rlike("[a-z]"), F.translate(h, _HEX, "abdegiklmnoprstu")).otherwise(c))), "")
 
 
-def _word(drawn: Column, start: int, sounds: int, script: Column) -> Column:
-    """An invented word with a capital, in the script asked for."""
-    at = lambda k: F.conv(F.substring(drawn, start + k, 1), 16, 10).cast("int")
-    pick = lambda words: F.concat(*[F.array(*map(F.lit, words))[at(k)] for k in range(sounds)])
-    return F.initcap(F.when(script == "Cyrillic", pick(_CYRILLIC)).otherwise(pick(_LATIN)))
+def _word(drawn: Column, sounds: Column, script: Column) -> Column:
+    """An invented word of so many sounds, in the script asked for."""
+    at = lambda k: F.conv(F.substring(drawn, k, F.lit(1)), 16, 10).cast("int")
+    pick = lambda words: F.array_join(F.transform(F.sequence(F.lit(1), F.least(sounds, F.lit(64))), lambda k: F.array(*map(F.lit, words))[at(k)]), "")
+    return F.when(script == "Cyrillic", pick(_CYRILLIC)).otherwise(pick(_LATIN))
 
 
 def surrogate_form(key: str, kind: Column, plain: Column, attempt: Column) -> Column:
-    """The plain form of the surrogate of an entity given in plain form."""
+    """The plain form of the surrogate of an entity, or part of a name, given in plain form."""
+    longer = F.greatest(F.lit(0), attempt - SAME_LENGTH)
 
     def build(drawn: Column) -> Column:
         domain = F.substring_index(plain, "@", -1)
         host, end = F.regexp_extract(domain, r"^(.*)(\.[a-z]+)$", 1), F.regexp_extract(domain, r"^(.*)(\.[a-z]+)$", 2)
-        email = F.concat(_letters(F.substring_index(plain, "@", 1), drawn), F.lit("@"), with_value(_drawn(key, host), lambda d: _letters(host, d)), end)
+        more = F.substring(F.translate(drawn, _HEX, "abdegiklmnoprstu"), F.lit(33), longer)
+        email = F.concat(_letters(F.substring_index(plain, "@", 1), drawn), more, F.lit("@"), with_value(_drawn(key, host), lambda d: _letters(host, d)), end)
         octet = lambda k, size: F.conv(F.substring(drawn, 4 * k + 1, 4), 16, 10).cast("int") % size
         ip = F.concat_ws(".", octet(0, 223) + 1, octet(1, 256), octet(2, 256), octet(3, 254) + 1)
-        digits = F.concat(F.substring(plain, 1, 1), F.substring(F.translate(drawn, _HEX, "0123456789012345"), F.lit(2), F.length(plain) - 1))
+        digits = F.concat(F.substring(plain, 1, 1), F.substring(F.translate(drawn, _HEX, "0123456789012345"), F.lit(2), F.length(plain) - 1 + longer))
         # Exactly one last digit makes a card number valid.
         card = with_value(F.substring(digits, 1, 15), lambda d: F.when(
-            _luhn(plain) == 0, F.concat(d, ((10 - _luhn(F.concat(d, F.lit("0")))) % 10).cast("string"))).otherwise(digits))
-        words, female = F.split(plain, " "), plain.rlike(f"(?i)^(?:{_FEMALE}) ")
+            _luhn(plain) == 0, F.concat(d, ((10 - _luhn(F.concat(d, F.lit("0")))) % 10).cast("string"))).otherwise(F.substring(digits, 1, 16)))
         script = F.when(plain.rlike(r"\p{IsCyrillic}$"), "Cyrillic").otherwise("Latin")
-        family = with_value(_drawn(key, F.element_at(words, -1), F.when((F.size(words) == 2) & (attempt > 0), attempt.cast("string"))),
-                            lambda d: _word(d, 1, 4, script))
+        female = plain.startswith("f ")
         ending = F.when(script == "Cyrillic", F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
-        name = F.when(F.size(words) == 3, F.concat_ws(" ", F.concat(_word(drawn, 9, 3, script), ending), family)).otherwise(family)
-        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "name", name).otherwise(digits)
+        given = F.concat(F.substring(plain, 1, 2), _word(drawn, attempt + 3, script), ending)
+        return (
+            F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
+            .when(kind == "family", _word(drawn, attempt + 4, script)).when(kind == "given", given).otherwise(digits)
+        )
 
-    # Family names follow from the word alone, so a name in full agrees with the same name in short.
     return with_value(_drawn(key, kind, plain, F.when(attempt > 0, attempt.cast("string"))), build)
 
 
 def _dressed(kind: Column, entity: Column, surrogate: Column) -> Column:
-    """The surrogate in the form in which the entity is written: its title, spaces, brackets and dashes."""
+    """The surrogate in the form in which the entity is written: its capital, spaces, brackets and dashes."""
     digits = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(
         c.rlike("[0-9]"), F.substring(surrogate, F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), "")
     return (
         F.when(kind.isin("email", "ip"), surrogate)
-        .when(kind == "name", F.concat(F.regexp_extract(entity, r"^(\S+ )", 1), surrogate)).otherwise(digits)
+        .when(kind.isin("family", "given"), F.initcap(F.substring_index(surrogate, " ", -1)))
+        .otherwise(F.concat(digits, F.substring(surrogate, F.length(F.regexp_replace(entity, "[^0-9]", "")) + 1, F.length(surrogate))))
     )
 
 
@@ -124,8 +148,9 @@ def _found(text: Column) -> Column:
 def _redrawn(docs: DataFrame, key: str) -> DataFrame:
     """Entities that must draw again, as ``id`` (kind and plain form), with the ``attempt`` that settles them."""
     entities = (
-        docs.select(F.explode(_found(F.col("text"))).alias("entity")).select(kind_of(F.col("entity")).alias("kind"), "entity")
-        .select("kind", plain_form(F.col("kind"), F.col("entity")).alias("plain")).distinct().withColumn("attempt", F.lit(0))
+        docs.select(F.explode(_found(F.col("text"))).alias("entity"))
+        .select(F.explode(parts_of(F.col("entity"), _is_female(F.col("entity")))).alias("part"))
+        .select("part.kind", "part.plain").distinct().withColumn("attempt", F.lit(0))
     )
     one = Window.partitionBy("kind", "surrogate").orderBy("attempt", "plain")
     while True:
@@ -151,16 +176,17 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     redrawn = _redrawn(docs.select("text"), key)
     # Only texts that hold such an entity get a row here.
     changed = (
-        rows.select("__row", F.explode(F.array_distinct(_found(F.col("text")))).alias("entity")).withColumn("kind", kind_of(F.col("entity")))
-        .select("__row", F.concat_ws(":", "kind", plain_form(F.col("kind"), F.col("entity"))).alias("id")).distinct()
+        rows.select("__row", F.explode(F.array_distinct(_found(F.col("text")))).alias("entity"))
+        .select("__row", F.explode(parts_of(F.col("entity"), _is_female(F.col("entity")))).alias("part"))
+        .select("__row", F.concat_ws(":", "part.kind", "part.plain").alias("id")).distinct()
         .join(redrawn, "id").groupBy("__row").agg(F.map_from_entries(F.collect_list(F.struct("id", "attempt"))).alias("__again"))
     )
 
     def replaced(entity: Column) -> Column:
-        def known(kind: Column) -> Column:
-            return with_value(plain_form(kind, entity), lambda plain: _dressed(kind, entity, surrogate_form(
-                key, kind, plain, F.coalesce(F.try_element_at("__again", F.concat_ws(":", kind, plain)), F.lit(0)))))
-        return with_value(kind_of(entity), known)
+        def dressed(part: Column) -> Column:
+            attempt = F.coalesce(F.try_element_at("__again", F.concat_ws(":", part["kind"], part["plain"])), F.lit(0))
+            return _dressed(part["kind"], part["written"], surrogate_form(key, part["kind"], part["plain"], attempt))
+        return F.concat(F.regexp_extract(entity, f"({_TITLE})", 1), F.array_join(F.transform(parts_of(entity, _is_female(entity)), dressed), " "))
 
     between = F.split("text", ENTITY, -1)
     rewritten = F.array_join(F.concat(F.flatten(F.zip_with(
