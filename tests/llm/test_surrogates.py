@@ -65,3 +65,10 @@ def test_names_never_run_out(spark):
     got = with_surrogates(names.selectExpr("concat('Mr ', name, ', Mrs ', name) AS text"), "k").selectExpr("split(text, ', ') AS t")
     got = got.selectExpr("substring(t[0], 4) AS mr", "substring(t[1], 5) AS mrs").collect()
     assert len({r.mr for r in got}) == 70_000 and all(r.mr == r.mrs for r in got)
+
+
+def test_names_without_a_title_are_replaced_too(spark):
+    text = "Smith rang. Mrs Jane Smith called; Jane Smith said SMITH's smith is Smithson."
+    (row,) = with_surrogates(spark.createDataFrame([(text,), ], "text string"), "k").collect()
+    found = re.fullmatch(r"(\w+) rang\. Mrs (\w+na) (\w+) called; (\w+) (\w+) said (\w+)'s smith is Smithson\.", row.text)
+    assert found and found[1] == found[3] == found[5] == found[6] != "Smith" and found[2] == found[4] != "Jane" and row.n_replaced == 4

@@ -6,7 +6,8 @@ follows from a secret key and from the entity however it is written, so it is th
 same everywhere in the corpus.  Entities whose surrogates would coincide, or
 would equal another real entity, draw again, so different ones stay different.
 Surrogates grow as they draw again, so free ones do not run out.  Family and given
-names have surrogates of their own, so a person keeps the name under any title.
+names have surrogates of their own, so a person keeps the name under any title,
+and where the full or the family name stands without one in the same text.
 """
 
 from __future__ import annotations
@@ -145,6 +146,13 @@ def _found(text: Column) -> Column:
     return F.when(text.rlike(_SIGN), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
 
 
+def _untitled(names: Column) -> Column:
+    """A pattern for all entities and for the full and family names of ``names``, which have titles; any case after a capital."""
+    full = F.transform(names, lambda n: F.regexp_replace(n, _TITLE, ""))
+    words = F.array_distinct(F.concat(F.filter(full, lambda n: n.contains(" ")), F.transform(full, lambda n: F.substring_index(n, " ", -1))))
+    return F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+
+
 def _redrawn(docs: DataFrame, key: str) -> DataFrame:
     """Entities that must draw again, as ``id`` (kind and plain form), with the ``attempt`` that settles them."""
     entities = (
@@ -186,13 +194,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         def dressed(part: Column) -> Column:
             attempt = F.coalesce(F.try_element_at("__again", F.concat_ws(":", part["kind"], part["plain"])), F.lit(0))
             return _dressed(part["kind"], part["written"], surrogate_form(key, part["kind"], part["plain"], attempt))
-        return F.concat(F.regexp_extract(entity, f"({_TITLE})", 1), F.array_join(F.transform(parts_of(entity, _is_female(entity)), dressed), " "))
+        # A name without a title has the gender of the same name with one.
+        female = _is_female(entity) | F.exists("__names", lambda n: _is_female(n) & F.lower(n).endswith(F.concat(F.lit(" "), F.lower(entity))))
+        return F.concat(F.regexp_extract(entity, f"({_TITLE})", 1), F.array_join(F.transform(parts_of(entity, female), dressed), " "))
 
-    between = F.split("text", ENTITY, -1)
+    named = F.size("__names") > 0
+    between = F.when(named, F.split("text", F.col("__pattern"), -1)).otherwise(F.split("text", ENTITY, -1))
     rewritten = F.array_join(F.concat(F.flatten(F.zip_with(
         F.slice(between, 1, F.size("__found")), F.transform("__found", replaced), lambda a, b: F.array(a, b))), F.slice(between, -1, 1)), "")
     return (
         rows.join(changed, "__row", "left").withColumn("__found", _found(F.col("text")))
+        .withColumn("__names", F.filter("__found", lambda n: n.rlike(_TITLE)))
+        .withColumn("__pattern", F.when(named, _untitled(F.col("__names"))))
+        .withColumn("__found", F.when(named, F.regexp_extract_all("text", F.col("__pattern"), F.lit(0))).otherwise(F.col("__found")))
         .withColumn("text", F.when(F.size("__found") > 0, rewritten).otherwise(F.col("text")))
         .select(*kept, F.greatest(F.lit(0), F.coalesce(F.size("__found"), F.lit(0))).alias("n_replaced"))
     )
