@@ -49,8 +49,8 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
 
     * A missing table is created from the updates (a full build).
     * Partitioned tables: only partitions holding update rows are rewritten.
-    * Unpartitioned tables: the new contents become a new version of the
-      table; until it is complete, readers see the old one.
+    * Unpartitioned tables: the new contents are written beside the old ones;
+      until they are complete, readers see the old ones.
     * ``keep_latest``: instead of the update row always winning, the row with
       the greatest version (these columns, then the payload) wins between the
       stored and the update row -- an idempotent, order-independent merge.

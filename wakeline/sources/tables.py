@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,8 @@ from wakeline.schemas import (
     BOX_SCHEMA, ENVELOPE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA,
 )
 
-# Unpartitioned tables are folders of versions with this prefix.
-VERSION = "version-"
-# Versions written by this process, by table, oldest first.
-_own_versions: dict[str, list[str]] = {}
+# An unpartitioned table is two folders that are written in turn, so readers of one are not disturbed by a write.
+SLOTS = ("slot-a", "slot-b")
 
 # Schemas of the input tables a deployment provides, by table name.
 INPUT_SCHEMAS = {
@@ -132,17 +129,24 @@ def partition_dirs(spark: SparkSession, path: str, partition_cols: Sequence[str]
     return [(p.toString(), vals) for p, vals in level if fs.listStatus(p)]
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the complete versions of an unpartitioned table, oldest first."""
-    fs, root = _fs(spark, path)
-    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
-    return sorted(n for n in names if n.startswith(VERSION) and fs.exists(_fs(spark, f"{path}/{n}/_SUCCESS")[1]))
+def current_slot(spark: SparkSession, path: str) -> str | None:
+    """The folder of an unpartitioned table that holds its newest complete contents, if any.
+
+    A write clears its folder first and marks it at the end, so a folder that a
+    broken-off write left behind, with any number of files, never counts.
+    """
+    marks = []
+    for slot in SLOTS:
+        fs, mark = _fs(spark, f"{path}/{slot}/_SUCCESS")
+        if fs.exists(mark):
+            marks.append((fs.getFileStatus(mark).getModificationTime(), slot))
+    return max(marks)[1] if marks else None
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A partitioned table, or the newest complete version of an unpartitioned one."""
-    versions = committed_versions(spark, path)
-    return spark.read.schema(schema).parquet(f"{path}/{versions[-1]}" if versions else path)
+    """A partitioned table, or the newest complete contents of an unpartitioned one."""
+    slot = current_slot(spark, path)
+    return spark.read.schema(schema).parquet(f"{path}/{slot}" if slot else path)
 
 
 def read_partitions(spark: SparkSession, path: str, partition_paths: Sequence[str],
@@ -157,17 +161,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a write committed into ``path``.
 
     A static write leaves ``_SUCCESS``; a dynamic partition overwrite commits
-    only partition folders, so any visible entry also counts.  A version of an
-    unpartitioned table counts once it is complete.
+    only partition folders, so any visible entry also counts.  An unpartitioned
+    table exists once one of its two folders is complete.
     """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return False
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
-        if name == "_SUCCESS" or not name.startswith(("_", ".", VERSION)):
+        if name == "_SUCCESS" or not name.startswith(("_", ".", *SLOTS)):
             return True
-    return bool(committed_versions(spark, path))
+    return current_slot(spark, path) is not None
 
 
 def with_partition_keys(df: DataFrame, time_col: str, partition_cols: Sequence[str]) -> DataFrame:
@@ -208,21 +212,15 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, partition_cols: S
 
 def write_unpartitioned(df: DataFrame, path: str, cluster_cols: Sequence[str],
                         layout: str = "rebalance") -> None:
-    """Write the rows as a new version of an unpartitioned table, clustered by ``cluster_cols``.
+    """Replace an unpartitioned table by the rows, clustered by ``cluster_cols``.
 
-    The version counts once its write has succeeded; a failed one leaves the
-    table as it was.  ``df`` may read the current version.  Of the versions that
-    this process wrote, the one before the previous is removed, so a reader that
-    started before a write can finish; versions of other processes stay.
+    The rows go to the folder that is not current and count once the write has
+    succeeded, so ``df`` may read the table, a failed write leaves it as it was, and
+    a reader that started before the write can finish.  The next write clears what
+    a failed one left, whichever process runs it, and a table never takes more room
+    than twice its rows.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, path)
-    number = int(versions[-1][len(VERSION):].split("-")[0]) + 1 if versions else 1
-    version = f"{path}/{VERSION}{number:09d}-{uuid.uuid4().hex[:8]}"
+    slot = SLOTS[1] if current_slot(spark, path) == SLOTS[0] else SLOTS[0]
     df = df.hint("rebalance") if layout == "rebalance" else df.repartitionByRange(*cluster_cols)
-    df.sortWithinPartitions(*cluster_cols).write.parquet(version)
-    own = _own_versions.setdefault(path, [])
-    own.append(version)
-    while len(own) > 2:
-        fs, old = _fs(spark, own.pop(0))
-        fs.delete(old, True)
+    df.sortWithinPartitions(*cluster_cols).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{slot}")
