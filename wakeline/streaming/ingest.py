@@ -22,6 +22,7 @@ from wakeline.plans.maintenance import append_raw
 from wakeline.schemas import ENVELOPE_SCHEMA, RAW_COLUMNS, REPORT_FIELDS, TOPIC_SCHEMA, WIRE_TIMESTAMP_FORMAT
 from wakeline.sources.feed import classify_envelopes, split_envelopes
 from wakeline.sources.topic import classify_records, split_records, stamp_consumed
+from wakeline.streaming.batches import AfterBatch, each_batch, start
 
 
 def read_topic_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,16 +57,11 @@ def ingest_batch(batch: DataFrame, raw_path: str, rejects_path: str) -> None:
 
 
 def start_topic_ingest(records: DataFrame, raw_path: str, rejects_path: str, checkpoint: str,
-                       available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+                       available_now: bool = False, processing_time: str | None = None,
+                       after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Start the topic-to-raw ingest over a stream of topic records."""
-    writer = (records.writeStream
-              .foreachBatch(lambda df, _batch_id: ingest_batch(df, raw_path, rejects_path))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer = each_batch(records, lambda df, _i: ingest_batch(df, raw_path, rejects_path), after_batch)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 # --------------------------------------------------------------------------------------
@@ -117,25 +113,16 @@ def start_feed(envelopes: DataFrame, area: Iterable, topic_path: str, rejects_pa
                topic: str | None = None) -> StreamingQuery:
     """Start the feed-to-topic job over a stream of captured envelopes."""
     area = list(area)
-    writer = (envelopes.writeStream
-              .foreachBatch(lambda df, _i: publish_feed_batch(df, area, topic_path, rejects_path,
-                                                              servers, topic))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = each_batch(envelopes, lambda df, _i: publish_feed_batch(df, area, topic_path, rejects_path, servers, topic))
+    return start(writer, checkpoint, available_now)
 
 
 def start_direct_raw(envelopes: DataFrame, area: Iterable, raw_path: str, rejects_path: str,
                      checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the broker-less feed job writing straight into the raw table."""
     area = list(area)
-    writer = (envelopes.writeStream
-              .foreachBatch(lambda df, _i: direct_raw_batch(df, area, raw_path, rejects_path))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = each_batch(envelopes, lambda df, _i: direct_raw_batch(df, area, raw_path, rejects_path))
+    return start(writer, checkpoint, available_now)
 
 
 # --------------------------------------------------------------------------------------

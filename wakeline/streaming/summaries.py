@@ -27,6 +27,7 @@ from wakeline.plans.staging import STAGED_PARTITIONS, stage_reports, staged_vers
 from wakeline.schemas import (
     LAST_POSITION_COLUMNS, LAST_POSITION_KEY, RAW_SCHEMA, REPORT_KEY, STAGED_COLUMNS,
 )
+from wakeline.streaming.batches import AfterBatch, each_batch, start
 
 WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "messages_count", "avg_speed",
                   "min_speed", "max_speed"]
@@ -39,30 +40,6 @@ def read_files(spark: SparkSession, path: str, schema, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None,
-           spark: SparkSession | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query; ``state_partitions`` fixes the number of state-store partitions.
-
-    A stateful query takes its state partition count from
-    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
-    checkpoint for good, so it is set here only around ``start()`` (the query
-    runs on a clone of the session) and restored afterwards.
-    """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    if spark is None or not state_partitions:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
 # --------------------------------------------------------------------------------------
 # Staging from the raw table as a stream.
 
@@ -74,10 +51,10 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, staging_path: str)
 
 
 def start_staging_stream(raw_stream: DataFrame, staging_path: str, checkpoint: str,
-                         available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    writer = raw_stream.writeStream.foreachBatch(
-        lambda df, _i: merge_staged_batch(df.sparkSession, df, staging_path))
-    return _start(writer, checkpoint, available_now, processing_time)
+                         available_now: bool = False, processing_time: str | None = None,
+                         after_batch: AfterBatch | None = None) -> StreamingQuery:
+    writer = each_batch(raw_stream, lambda df, _i: merge_staged_batch(df.sparkSession, df, staging_path), after_batch)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 # --------------------------------------------------------------------------------------
@@ -100,14 +77,12 @@ def hourly_activity_stream(staged_stream: DataFrame, lateness: str = "1 hour") -
 def start_hourly_activity(staged_stream: DataFrame, table_path: str, checkpoint: str,
                           lateness: str = "1 hour", available_now: bool = False,
                           processing_time: str | None = None,
-                          state_partitions: int | None = None) -> StreamingQuery:
+                          state_partitions: int | None = None, after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Upsert each batch's updated windows into a table partitioned by window day."""
-    updates = hourly_activity_stream(staged_stream, lateness)
-    writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(lambda df, _i: upsert_table(
-                  df.sparkSession, table_path, df, ["user_id", "window_start"], WINDOW_COLUMNS,
-                  "window_start", STAGED_PARTITIONS, ["user_id"])))
-    return _start(writer, checkpoint, available_now, processing_time,
+    writer = each_batch(hourly_activity_stream(staged_stream, lateness), lambda df, _i: upsert_table(
+        df.sparkSession, table_path, df, ["user_id", "window_start"], WINDOW_COLUMNS,
+        "window_start", STAGED_PARTITIONS, ["user_id"]), after_batch).outputMode("update")
+    return start(writer, checkpoint, available_now, processing_time,
                   staged_stream.sparkSession, state_partitions)
 
 
@@ -125,11 +100,10 @@ def last_position_stream(staged_stream: DataFrame) -> DataFrame:
 
 def start_last_position(staged_stream: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = False, processing_time: str | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None, after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Upsert the vessels changed in each batch into the last-position table."""
-    writer = (last_position_stream(staged_stream).writeStream.outputMode("update")
-              .foreachBatch(lambda df, _i: upsert_table(
-                  df.sparkSession, table_path, df, LAST_POSITION_KEY, LAST_POSITION_COLUMNS)))
-    return _start(writer, checkpoint, available_now, processing_time,
+    writer = each_batch(last_position_stream(staged_stream), lambda df, _i: upsert_table(
+        df.sparkSession, table_path, df, LAST_POSITION_KEY, LAST_POSITION_COLUMNS), after_batch).outputMode("update")
+    return start(writer, checkpoint, available_now, processing_time,
                   staged_stream.sparkSession, state_partitions)
 
