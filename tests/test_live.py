@@ -38,13 +38,13 @@ def batch_reports(spark, tables_dir):
 def test_map_equals_one_batch(spark, folder):
     tables_dir = f"{data_root()}/{folder}"
     raw, _ = batch_reports(spark, tables_dir)
-    assert rows(replay.feed_to_vessel_map(spark, tables_dir)) == rows(vessel_map(last_position(stage_reports(raw))))
+    assert rows(replay.feed_to_vessel_map(spark, tables_dir, chunks=3)) == rows(vessel_map(last_position(stage_reports(raw))))
 
 
 def test_batches_broken_off_between_tables(spark, small_dir, tmp_path, monkeypatch):
     """Each of three batches breaks off before another table; the tables end as if nothing had happened."""
     tables, area = LiveTables(str(tmp_path)), default_area(spark, small_dir)
-    replay.land_in_order(read_envelopes(spark, small_dir), ["capture_id"], f"{tmp_path}/landing", chunks=5)
+    replay.land_in_order(read_envelopes(spark, small_dir), ["capture_id"], f"{tmp_path}/landing", chunks=4)
     failing = {"merge_staged_batch": 1, "_update_positions": 2, "_update_activity": 3}
     seen = Counter()
     for name, at in failing.items():

@@ -48,6 +48,16 @@ def test_no_python_in_plans(spark, tables, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job,payload", [
+    (analytics.daily_vessel_activity, {"sog"}), (last_position.vessel_map_query, set(last_position.VALUE_COLUMNS)),
+    (last_position.latest_non_null_value, {"true_heading"}), (analytics.invalid_coordinates, {"latitude", "longitude"}),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_summaries_read_only_their_columns(spark, tables, job, payload):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    read = plan_text(job(spark, tables)).split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in read.split(",")} == {"user_id", "produced_at", "consumed_at"} | payload
+
+
 def test_time_bound_reaches_the_scan(spark, tables):
     text = plan_text(maintenance.time_range_scan(spark, tables))
     assert "PushedFilters: [IsNotNull(produced_at), GreaterThanOrEqual(produced_at" in text

@@ -10,7 +10,7 @@ from compare import assert_same_rows, rows_of_spark
 from conftest import data_root
 from wakeline.plans import recovery, repair
 from wakeline.plans.activity import activity_sql, read_activity
-from wakeline.plans.last_position import LAST_POSITION_FULL_BUILD_SQL, read_last_position
+from wakeline.plans.last_position import last_position_sql, read_last_position
 from wakeline.plans.refresh import Warehouse, refresh_all
 from wakeline.plans.staging import STAGED_REPORTS_SQL, read_staging, staged_sql
 from wakeline.sources.tables import current_slot, read_raw
@@ -34,7 +34,7 @@ def test_repaired_tables_equal_full_builds(spark, folder, tmp_path):
     assert_same_rows(repair.repair_tables(spark, raw, wh, AS_OF), tables_dir, repair.LATE_REPORT_REPAIR_SQL)
     assert_same_rows(read_staging(spark, wh.staging), tables_dir, STAGED_REPORTS_SQL)
     assert_same_rows(read_activity(spark, wh.activity), tables_dir, activity_sql(staged_sql(), "2024-03-05 00:00:00"))
-    assert_same_rows(read_last_position(spark, wh.last_position), tables_dir, LAST_POSITION_FULL_BUILD_SQL)
+    assert_same_rows(read_last_position(spark, wh.last_position), tables_dir, last_position_sql(staged_sql()))
     after = files(str(tmp_path))
     # January was complete, so its files are the same ones.
     january = {f for f in before if "month=202401" in f[0]}

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import DEFAULT_BOX, box_contains, boxes_of_set, in_any_box, within_boxes
 from wakeline.functions.labels import status_label, status_label_sql
 from wakeline.functions.timekeys import hour_start, to_ts
-from wakeline.plans.last_position import last_position, last_position_sql
-from wakeline.plans.staging import stage_reports, staged_lags, staged_sql
+from wakeline.plans.last_position import VALUE_COLUMNS, last_position, last_position_sql
+from wakeline.plans.staging import staged_lags, staged_sql, staged_values
 from wakeline.sources.tables import read_input, read_raw
 
 
-def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_reports(read_raw(spark, tables_dir))
+SPEED, PLACE, SENTINEL_COLUMNS = ["sog"], ["latitude", "longitude"], ["cog", "sog", "true_heading", "rate_of_turn"]
+
+
+def _staged(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    return staged_values(read_raw(spark, tables_dir), *columns)
 
 
 def sentinel_rates(staged: DataFrame) -> DataFrame:
@@ -108,26 +111,26 @@ def approx_vessels(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Jobs over a tables folder.
 
 def sentinel_rates_by_vessel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentinel_rates(_staged(spark, tables_dir))
+    return sentinel_rates(_staged(spark, tables_dir, SENTINEL_COLUMNS))
 
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str, box_set: str = "default") -> DataFrame:
     boxes = boxes_of_set(read_input(spark, tables_dir, "bounding_boxes"), box_set)
-    return coordinate_issues(_staged(spark, tables_dir), [(a, b) for _, a, b in boxes])
+    return coordinate_issues(_staged(spark, tables_dir, PLACE), [(a, b) for _, a, b in boxes])
 
 
 def daily_vessel_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_activity(_staged(spark, tables_dir))
+    return daily_activity(_staged(spark, tables_dir, SPEED))
 
 
 def vessel_track(spark: SparkSession, tables_dir: str, user_id: str = "271999137",
                  start: str = "2024-02-10 00:00:00", end: str = "2024-02-11 00:00:00") -> DataFrame:
-    return track(_staged(spark, tables_dir), user_id, start, end)
+    return track(_staged(spark, tables_dir, VALUE_COLUMNS), user_id, start, end)
 
 
 def vessels_in_box_latest(spark: SparkSession, tables_dir: str, box_set: str = "anchorage") -> DataFrame:
     boxes = boxes_of_set(read_input(spark, tables_dir, "bounding_boxes"), box_set)
-    return vessels_in_boxes(last_position(_staged(spark, tables_dir)), boxes)
+    return vessels_in_boxes(last_position(_staged(spark, tables_dir, VALUE_COLUMNS)), boxes)
 
 
 def lag_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +161,7 @@ SELECT user_id, count(*) AS reports, count(*) FILTER (WHERE cog IS NULL) AS null
        count(*) FILTER (WHERE sog IS NULL) AS null_sog,
        count(*) FILTER (WHERE true_heading IS NULL) AS null_heading,
        count(*) FILTER (WHERE rate_of_turn IS NULL) AS null_rate_of_turn
-FROM ({staged_sql()}) GROUP BY user_id"""
+FROM ({staged_sql(columns=SENTINEL_COLUMNS)}) GROUP BY user_id"""
 
 
 def _box_sql(box_set: str) -> str:
@@ -166,7 +169,7 @@ def _box_sql(box_set: str) -> str:
 
 
 INVALID_COORDINATES_SQL = f"""
-WITH s AS ({staged_sql()}), b AS {_box_sql('default')}
+WITH s AS ({staged_sql(columns=PLACE)}), b AS {_box_sql('default')}
 SELECT user_id, produced_at, latitude, longitude,
        CASE WHEN latitude = 91 OR longitude = 181 THEN 'unavailable' ELSE 'outside_area' END AS issue
 FROM s WHERE latitude = 91 OR longitude = 181 OR NOT EXISTS (
@@ -177,17 +180,17 @@ DAILY_VESSEL_ACTIVITY_SQL = f"""
 SELECT user_id, CAST(produced_at AS DATE) AS day, count(*) AS messages_count, avg(sog) AS avg_speed,
        min(sog) AS min_speed, max(sog) AS max_speed, min(produced_at) AS first_seen_at,
        max(produced_at) AS last_seen_at
-FROM ({staged_sql()}) GROUP BY ALL"""
+FROM ({staged_sql(columns=SPEED)}) GROUP BY ALL"""
 
 VESSEL_TRACK_SQL = f"""
 SELECT produced_at, latitude, longitude, sog, cog, true_heading, navigational_status
-FROM ({staged_sql()})
+FROM ({staged_sql(columns=VALUE_COLUMNS)})
 WHERE user_id = '271999137' AND produced_at >= TIMESTAMPTZ '2024-02-10 00:00:00+00'
   AND produced_at < TIMESTAMPTZ '2024-02-11 00:00:00+00'
 ORDER BY produced_at"""
 
 VESSELS_IN_BOX_LATEST_SQL = f"""
-WITH l AS ({last_position_sql(staged_sql())}), b AS {_box_sql('anchorage')}
+WITH l AS ({last_position_sql(staged_sql(columns=VALUE_COLUMNS))}), b AS {_box_sql('anchorage')}
 SELECT b.box_id, l.user_id, l.latitude, l.longitude, l.last_seen_at
 FROM l JOIN b ON l.latitude BETWEEN least(corner_a_lat, corner_b_lat) AND greatest(corner_a_lat, corner_b_lat)
              AND l.longitude BETWEEN least(corner_a_lon, corner_b_lon) AND greatest(corner_a_lon, corner_b_lon)"""

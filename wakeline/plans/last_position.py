@@ -16,7 +16,7 @@ from wakeline.functions.labels import status_label, status_label_sql
 from wakeline.functions.timekeys import to_ts
 from wakeline.operators.latest import latest_value
 from wakeline.operators.upsert import upsert_table
-from wakeline.plans.staging import high_water_mark, since_mark, stage_reports, staged_sql
+from wakeline.plans.staging import high_water_mark, since_mark, staged_sql, staged_values
 from wakeline.schemas import LAST_POSITION_COLUMNS, LAST_POSITION_KEY, LAST_POSITION_SCHEMA
 from wakeline.session import new_work_dir
 from wakeline.sources.tables import read_raw, read_table, table_exists, visible_at, write_unpartitioned
@@ -92,7 +92,7 @@ def status_counts(last: DataFrame, as_of: str | None = None) -> DataFrame:
 def last_position_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the last-position table from the staged rows of the whole raw table."""
     path = new_work_dir(spark, "last-position") + "/vessel_last_position"
-    build_last_position(stage_reports(read_raw(spark, tables_dir)), path)
+    build_last_position(staged_values(read_raw(spark, tables_dir), *VALUE_COLUMNS), path)
     return read_last_position(spark, path)
 
 
@@ -101,8 +101,8 @@ def last_position_incremental_refresh(spark: SparkSession, tables_dir: str,
     """Build last positions from rows visible at ``built_at``, then refresh from the whole table."""
     raw = read_raw(spark, tables_dir)
     path = new_work_dir(spark, "last-position-incremental") + "/vessel_last_position"
-    build_last_position(stage_reports(visible_at(raw, built_at)), path)
-    refresh_last_position(spark, stage_reports(raw), path)
+    build_last_position(staged_values(visible_at(raw, built_at), *VALUE_COLUMNS), path)
+    refresh_last_position(spark, staged_values(raw, *VALUE_COLUMNS), path)
     return read_last_position(spark, path)
 
 
@@ -114,7 +114,7 @@ def last_position_drift(spark: SparkSession, tables_dir: str,
     vessel missing on one side counts as differing.
     """
     a = last_position_incremental_refresh(spark, tables_dir, built_at).alias("a")
-    b = last_position(stage_reports(read_raw(spark, tables_dir))).alias("b")
+    b = last_position(staged_values(read_raw(spark, tables_dir), *VALUE_COLUMNS)).alias("b")
     joined = a.join(b, F.col("a.user_id") == F.col("b.user_id"), "full_outer")
     missing = F.col("a.user_id").isNull() | F.col("b.user_id").isNull()
     value_diff = missing
@@ -129,7 +129,7 @@ def last_position_drift(spark: SparkSession, tables_dir: str,
 
 
 def vessel_map_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vessel_map(last_position(stage_reports(read_raw(spark, tables_dir))))
+    return vessel_map(last_position(staged_values(read_raw(spark, tables_dir), *VALUE_COLUMNS)))
 
 
 def fleet_status_counts(spark: SparkSession, tables_dir: str,
@@ -140,17 +140,17 @@ def fleet_status_counts(spark: SparkSession, tables_dir: str,
     hour was reported in that hour, and only that hour is read.
     """
     recent = seen_within(read_raw(spark, tables_dir), as_of, column="produced_at")
-    return status_counts(last_position(stage_reports(recent)), as_of)
+    return status_counts(last_position(staged_values(recent, *VALUE_COLUMNS)), as_of)
 
 
 def recent_vessels(spark: SparkSession, tables_dir: str,
                    as_of: str = "2024-03-04 18:00:00") -> DataFrame:
-    return seen_within(last_position(stage_reports(read_raw(spark, tables_dir))), as_of)
+    return seen_within(last_position(staged_values(read_raw(spark, tables_dir), *VALUE_COLUMNS)), as_of)
 
 
 def latest_non_null_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vessel, the latest known heading, when it was reported, and whether the newest report lacks it."""
-    staged = stage_reports(read_raw(spark, tables_dir))
+    staged = staged_values(read_raw(spark, tables_dir), "true_heading")
     known = F.when(F.col("true_heading").isNotNull(), F.col("produced_at"))
     return (staged.groupBy("user_id")
             .agg(latest_value("true_heading", "produced_at").alias("true_heading"),
@@ -170,7 +170,7 @@ SELECT user_id, {values}, max(produced_at) AS last_seen_at, count(*) AS total_me
 FROM ({staged}) GROUP BY user_id"""
 
 
-LAST_POSITION_FULL_BUILD_SQL = last_position_sql(staged_sql())
+LAST_POSITION_FULL_BUILD_SQL = last_position_sql(staged_sql(columns=VALUE_COLUMNS))
 
 _RECENT = "last_seen_at >= TIMESTAMPTZ '2024-03-04 17:00:00+00'"
 
@@ -190,10 +190,10 @@ GROUP BY navigational_status ORDER BY vessel_cnt DESC, navigational_status"""
 _BUILT = "consumed_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'"
 
 LAST_POSITION_INCREMENTAL_SQL = f"""
-WITH target AS ({last_position_sql(staged_sql(_BUILT))}),
+WITH target AS ({last_position_sql(staged_sql(_BUILT, columns=VALUE_COLUMNS))}),
      slice AS ({last_position_sql(
-        "SELECT * FROM (" + staged_sql() + ") WHERE produced_at >= (SELECT max(last_seen_at) FROM ("
-        + last_position_sql(staged_sql(_BUILT)) + "))")})
+        "SELECT * FROM (" + staged_sql(columns=VALUE_COLUMNS) + ") WHERE produced_at >= (SELECT max(last_seen_at) FROM ("
+        + last_position_sql(staged_sql(_BUILT, columns=VALUE_COLUMNS)) + "))")})
 SELECT * FROM target t WHERE NOT EXISTS (SELECT 1 FROM slice s WHERE s.user_id = t.user_id)
 UNION ALL SELECT * FROM slice"""
 
@@ -202,7 +202,7 @@ SELECT user_id,
        arg_max(true_heading, produced_at) FILTER (WHERE true_heading IS NOT NULL) AS true_heading,
        max(produced_at) FILTER (WHERE true_heading IS NOT NULL) AS heading_seen_at,
        arg_max(true_heading IS NULL, produced_at) AS latest_is_null
-FROM ({staged_sql()}) GROUP BY user_id"""
+FROM ({staged_sql(columns=['true_heading'])}) GROUP BY user_id"""
 
 LAST_POSITION_DRIFT_SQL = f"""
 WITH a AS ({LAST_POSITION_INCREMENTAL_SQL}), b AS ({LAST_POSITION_FULL_BUILD_SQL}),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.timekeys import hour_start, to_ts
-from wakeline.plans.last_position import last_position, last_position_sql
-from wakeline.plans.staging import stage_reports, staged_sql
+from wakeline.plans.last_position import VALUE_COLUMNS, last_position, last_position_sql
+from wakeline.plans.staging import staged_sql, staged_values
 from wakeline.sources.feed import classify_envelopes, read_envelopes
 from wakeline.sources.tables import read_raw
 from wakeline.sources.topic import classify_records, read_records
@@ -50,7 +50,7 @@ def silent_vessels(last: DataFrame, as_of: str | None = None, hours: int = 6) ->
 def stale_vessels(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-04 18:00:00",
                   hours: int = 6) -> DataFrame:
     """Vessels silent for more than ``hours`` at ``as_of``, from the full last-position build."""
-    return silent_vessels(last_position(stage_reports(read_raw(spark, tables_dir))), as_of, hours)
+    return silent_vessels(last_position(staged_values(read_raw(spark, tables_dir), *VALUE_COLUMNS)), as_of, hours)
 
 
 # The same results as SQL (DuckDB dialect), used to check the jobs.
@@ -58,5 +58,5 @@ def stale_vessels(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-04
 STALE_VESSELS_SQL = f"""
 SELECT user_id, last_seen_at, latitude, longitude,
        (epoch_us(TIMESTAMPTZ '2024-03-04 18:00:00+00') - epoch_us(last_seen_at)) / 3600000000.0 AS silent_hours
-FROM ({last_position_sql(staged_sql())})
+FROM ({last_position_sql(staged_sql(columns=VALUE_COLUMNS))})
 WHERE last_seen_at < TIMESTAMPTZ '2024-03-04 12:00:00+00'"""

@@ -12,6 +12,7 @@ recovers them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,10 @@ def staged_version() -> list[Column]:
     return [F.col("consumed_at"), *[null_to_sentinel(c) if c in SENTINELS else F.col(c) for c in names]]
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """Per (user_id, produced_at), the raw row with the greatest consumed_at (ties on payload)."""
-    return dedup_latest(raw.select(*RAW_COLUMNS), REPORT_KEY, ["consumed_at"], TIE_BREAK)
+def latest_versions(raw: DataFrame, columns: Sequence[str] = TIE_BREAK) -> DataFrame:
+    """Per (user_id, produced_at), the raw row with the greatest consumed_at; ties on the payload ``columns``."""
+    payload = [c for c in TIE_BREAK if c in columns]
+    return dedup_latest(raw.select(*REPORT_KEY, "consumed_at", *payload), REPORT_KEY, ["consumed_at"], payload)
 
 
 def staged_projection(latest: DataFrame) -> DataFrame:
@@ -66,6 +68,17 @@ def stage_reports(raw: DataFrame) -> DataFrame:
     return staged_projection(latest_versions(raw))
 
 
+def staged_values(raw: DataFrame, *columns: str) -> DataFrame:
+    """The key and some payload ``columns`` of the staged rows, for summaries that need no others.
+
+    Only these columns and ``consumed_at`` are read.  Of versions that tie on
+    ``consumed_at`` the greatest by these columns is kept, so another summary may
+    keep another of them.
+    """
+    values = [sentinel_to_null(c).alias(c) if c in SENTINELS else F.col(c) for c in columns]
+    return latest_versions(raw, columns).select(*REPORT_KEY, *values)
+
+
 def staged_lags(raw: DataFrame) -> DataFrame:
     """(user_id, produced_at, pipeline_lag_ms) of the staged rows, without staging them whole.
 
@@ -274,11 +287,9 @@ def upsert_by_key(spark: SparkSession, tables_dir: str,
 # --------------------------------------------------------------------------------------
 # The staging results as SQL (DuckDB dialect), used to check the jobs; tables are views by name.
 
-_TIE_BREAK_SQL = ", ".join(f'"{c}" DESC' for c in TIE_BREAK)
-
-
-def staged_sql(where: str = "TRUE", source: str = "position_reports") -> str:
-    """SQL text of the staged rows of ``source`` rows matching ``where``."""
+def staged_sql(where: str = "TRUE", source: str = "position_reports", columns: Sequence[str] = TIE_BREAK) -> str:
+    """SQL text of the staged rows of ``source`` rows matching ``where``, tied versions ordered by ``columns``."""
+    order = ", ".join(["consumed_at DESC", *[f'"{c}" DESC' for c in TIE_BREAK if c in columns]])
     return f"""
 SELECT produced_at, consumed_at,
        epoch_us(consumed_at) // 1000 - epoch_us(produced_at) // 1000 AS pipeline_lag_ms,
@@ -290,7 +301,7 @@ SELECT produced_at, consumed_at,
        nullif(rate_of_turn, CAST(-128 AS SMALLINT)) AS rate_of_turn
 FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, produced_at
-                               ORDER BY consumed_at DESC, {_TIE_BREAK_SQL}) AS _rank
+                               ORDER BY {order}) AS _rank
   FROM {source} WHERE {where}
 ) WHERE _rank = 1"""
 

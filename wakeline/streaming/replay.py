@@ -110,13 +110,13 @@ def stream_last_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_last_position(spark, f"{root}/vessel_last_position")
 
 
-def feed_to_vessel_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_to_vessel_map(spark: SparkSession, tables_dir: str, chunks: int = CHUNKS) -> DataFrame:
     """Captured envelopes streamed in capture order through all tables to the vessel map; stopped and resumed."""
     root = new_work_dir(spark, "live")
     tables = LiveTables(root)
-    land_in_order(read_envelopes(spark, tables_dir), ["capture_id"], f"{root}/landing")
+    land_in_order(read_envelopes(spark, tables_dir), ["capture_id"], f"{root}/landing", chunks)
     area = default_area(spark, tables_dir)
     replay(lambda after_batch: start_live_tables(
         read_files(spark, f"{root}/landing", ENVELOPE_SCHEMA, FILES), area, tables, f"{root}/checkpoint",
-        available_now=True, after_batch=after_batch))
+        available_now=True, after_batch=after_batch), chunks // 2)
     return vessel_map(read_last_position(spark, tables.last_position))
