@@ -6,28 +6,29 @@ presentation (the tags it contains) and each content occurred there.  A node has
 little importance when both hardly vary from page to page, measured by entropy;
 such branches are menus, notices and other template parts, and are removed from
 every page.  Branches that name their role, such as ``nav`` or ``class="ad"``,
-go too, and an ``article`` or ``main`` element limits the text to its content.
+go too, and an ``article`` or ``main`` element that holds much of the text limits
+it to its content.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wakeline.llm.corpus import read_corpus
+from wakeline.session import new_work_dir
 
-# A node is judged from this many pages of a host on, and if at least one page in NODE_SHARE has it.
-LEAST_PAGES, NODE_SHARE = 4, 10
+# A node is judged from this many pages of a host on.
+LEAST_PAGES = 4
 # Nodes below this importance are removed; content counts for this part of the importance, presentation for the rest.
 LEAST_IMPORTANCE, CONTENT_PART = 0.3, 0.9
-# The pages of a host are dealt to this many shares, each with the nodes of the host, so a large host is not one task.
-HOST_SHARES = 64
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -37,59 +38,88 @@ _NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "cookie cookies consent gdpr notice notices alert popup modal newsletter subscribe subscription signup login share sharing social related "
     "footer header masthead search widget copyright toolbar pagination pager comment comments commentlist disqus replies reply".split())
+# Words that leave a name such as "site-footer" or "ad-box" what it is; any other word, as in "with-sidebar", makes it a layout.
+_PLAIN_NAMES = frozenset("area bar block bottom box container global inner item left list main outer page primary right secondary section site slot top unit wrap wrapper".split())
 _COMMENTS = frozenset("comment comments commentlist disqus replies reply".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
+def _number(text: str) -> int:
+    return xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
 class _Element:
-    __slots__ = ("tag", "path", "noise", "text", "tags", "content")
+    """An open element: its node in the site's tree, why it is noise if it is, and the container that its text counts for.
 
-    def __init__(self, tag: str, path: str, noise: str, text: int):
-        self.tag, self.path, self.noise, self.text = tag, path, noise, text
+    ``pieces`` has its text, with a number for each block in it, so that a node's
+    content costs the same at any depth.  Inline elements add to the block around them.
+    """
+    __slots__ = ("tag", "node", "noise", "kind", "tags", "pieces", "content")
+
+    def __init__(self, tag: str, node: int, noise: str, kind: str, pieces: list[str]):
+        self.tag, self.node, self.noise, self.kind, self.pieces = tag, node, noise, kind, pieces
         self.tags: list[str] = []
         self.content = False
 
 
 class PageReader(HTMLParser):
-    """Reads one page; leaves its text in ``parts`` by kind of container and its template nodes in ``nodes``."""
+    """Reads one page; leaves its text in ``parts`` by kind of container and its template nodes in ``nodes``.
+
+    ``low`` has the nodes to leave out.  ``trusted`` says which of "form" and "name"
+    (classes and ids) make a branch noise.
+    """
 
-    def __init__(self, low: frozenset[int] = frozenset()):
+    def __init__(self, low: frozenset[int] = frozenset(), trusted: tuple[str, ...] = ("form", "name")):
         super().__init__(convert_charrefs=True)
-        self.low = low
-        self.open = [_Element("", "", "", 0)]
-        self.parts: dict[str, list[str]] = {"article": [], "main": [], "body": []}
-        self.every: list[str] = []
-        self.nodes: dict[str, tuple[str, str]] = {}
+        self.low, self.trusted = low, trusted
+        self.open = [_Element("", 0, "", "body", [])]
+        self.counts: Counter[str] = Counter()
+        # "named" has the text that only a name or a form made noise.
+        self.parts: dict[str, list[str]] = {"article": [], "main": [], "body": [], "named": []}
+        self.nodes: dict[int, tuple[int, int]] = {}
 
     def read(self, html: str) -> PageReader:
-        self.feed(_CUT_TAG.sub("", html))
+        html = _CUT_TAG.sub("", html)
+        comment = html.rfind("<!--")
+        if comment >= 0 and html.find("-->", comment) < 0:
+            # A comment that never ends hides the rest, unless it only stands in a script.
+            before = html[:comment].lower()
+            if before.rfind("<script") <= before.rfind("</script"):
+                html = html[:comment]
+        self.feed(html)
         self.close()
         while len(self.open) > 1:
             self._close()
         return self
 
-    def _noise(self, tag: str, attrs: dict[str, str | None], path: str) -> str:
-        above = self.open[-1].noise
-        names = set()
-        if tag not in ("html", "body"):
-            names = {x.lower() for k in ("class", "id") for x in _NAME_PART.findall(attrs.get(k) or "")} & _NOISE_NAMES
-        reader = bool(names & _COMMENTS)
-        if tag in ("article", "main") and not reader and above != "comments":
-            # A layout name such as "with-sidebar" around the article does not make it noise.
-            return "" if above in ("", "name") else above
-        if above:
-            return above
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections such as ``<![if IE]>`` end at the next ``>``, whatever they hold."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def _noise(self, tag: str, attrs: dict[str, str | None], node: int) -> str:
+        above = self.open[-1]
+        named = reader = False
+        if "name" in self.trusted and tag not in ("html", "body"):
+            for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+                words = {word.lower() for word in _NAME_PART.findall(name)}
+                reader |= bool(words & _COMMENTS)
+                named |= bool(words & _NOISE_NAMES) and words <= _NOISE_NAMES | _PLAIN_NAMES
+        if tag in ("article", "main") and not reader and above.noise != "comments":
+            # A name around the article does not make it noise.
+            return "" if above.noise in ("", "form", "name") else above.noise
+        if above.noise and (above.noise not in ("form", "name") or not reader):
+            return above.noise
         if reader:
             return "comments"
-        if tag in _NOISE_TAGS or (tag == "header" and not any(e.tag in ("article", "main") for e in self.open)):
+        if tag == "form":
+            return "form" if "form" in self.trusted else "name" if named else ""
+        if tag in _NOISE_TAGS or (tag == "header" and above.kind == "body"):
             return "tag"
         if (attrs.get("role") or "").lower() in _NOISE_ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (
                 attrs.get("style") or "").replace(" ", "").lower():
             return "role"
-        if names:
-            return "name"
-        return "low" if self.low and xxh3_64_intdigest(path) - 2**63 in self.low else ""
+        return "name" if named else "low" if node in self.low else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -106,9 +136,12 @@ class PageReader(HTMLParser):
         if tag in _VOID:
             return
         given = dict(attrs)
-        name = f"{tag}.{given.get('class') or ''}#{given.get('id') or ''}" if given else tag
-        path = f"{self.open[-1].path}/{name}" if tag not in _INLINE else self.open[-1].path
-        self.open.append(_Element(tag, path, self._noise(tag, given, path), len(self.every)))
+        above = self.open[-1]
+        inline = tag in _INLINE
+        node = above.node if inline else _number(f"{above.node}/{tag}.{given.get('class') or ''}#{given.get('id') or ''}")
+        kind = "article" if "article" in (tag, above.kind) else "main" if "main" in (tag, above.kind) else "body"
+        self.open.append(_Element(tag, node, self._noise(tag, given, node), kind, above.pieces if inline else []))
+        self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,7 +151,7 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._text(" ")
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
             if self.open[k].tag == tag:
                 while len(self.open) > k:
                     self._close()
@@ -131,35 +164,61 @@ class PageReader(HTMLParser):
             self._text(data)
 
     def _text(self, data: str) -> None:
-        self.every.append(data)
-        if not self.open[-1].noise:
-            tags = {e.tag for e in self.open}
-            self.parts["article" if "article" in tags else "main" if "main" in tags else "body"].append(data)
+        element = self.open[-1]
+        element.pieces.append(data)
+        if not element.noise:
+            self.parts[element.kind].append(data)
+        elif element.noise in ("form", "name"):
+            self.parts["named"].append(data)
 
     def _close(self) -> None:
         element = self.open.pop()
+        self.counts[element.tag] -= 1
         above = self.open[-1]
         above.content |= element.content or element.tag in ("article", "main", "body")
-        if element.tag not in _INLINE and not element.content and element.tag not in ("html", "head", "body", "article", "main", "script", "style") and not any(
-                e.tag in ("article", "main") for e in self.open):
-            style, text = self.nodes.get(element.path, ("", ""))
-            self.nodes[element.path] = (style + "|" + " ".join(element.tags), text + "|" + " ".join("".join(self.every[element.text:]).split()))
+        if element.tag in _INLINE:
+            return
+        content = _number(" ".join("".join(element.pieces).split()))
+        above.pieces.append(f" {content} ")
+        if not element.content and above.kind == "body" and element.tag not in ("html", "head", "body", "article", "main", "script", "style"):
+            style, text = self.nodes.get(element.node, (0, 0))
+            self.nodes[element.node] = _number(f"{style}|{' '.join(element.tags)}"), _number(f"{text}|{content}")
 
     def text(self) -> str:
-        """The text of the articles, else of the main element, else of the body."""
-        for kind in ("article", "main", "body"):
-            if text := " ".join("".join(self.parts[kind]).split()):
-                return text
-        return ""
+        """The text of the articles, of the main element or of the rest of the body.
+
+        Articles count double and the rest of the main element half more, so that a
+        short teaser does not hide a story that stands beside it.
+        """
+        texts = {kind: " ".join("".join(parts).split()) for kind, parts in self.parts.items()}
+        weights = {"article": 2, "main": 1.5, "body": 1}
+        return texts[max(weights, key=lambda kind: weights[kind] * len(texts[kind]))]
+
+    def named(self) -> int:
+        """Length of the text that only names and forms made noise."""
+        return len("".join(self.parts["named"]))
+
+
+def text_of(html: str, low: frozenset[int] = frozenset()) -> str:
+    """The main text of a page.
+
+    A form or a name that hides most of a page without an article belongs to the
+    layout around its text: then forms, and if need be names too, are not trusted.
+    """
+    for trusted in (("form", "name"), ("name",), ()):
+        reader = PageReader(low, trusted).read(html)
+        text = reader.text()
+        if reader.named() <= 2 * len(text) or reader.parts["article"] or reader.parts["main"]:
+            break
+    return text
 
 
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Host, node, presentation and content of every template node of the pages, as hashes."""
-    number = lambda text: xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+    """Page, host, node, presentation and content of every template node of the pages."""
     for batch in batches:
-        rows = [(host, number(path), number(style), number(text))
-                for host, html in zip(batch.host, batch.html) for path, (style, text) in PageReader().read(html).nodes.items()]
-        yield pd.DataFrame(rows, columns=["host", "node", "style", "content"])
+        rows = [(page, host, node, style, text) for page, host, html in zip(batch.page, batch.host, batch.html)
+                for node, (style, text) in PageReader().read(html).nodes.items()]
+        yield pd.DataFrame(rows, columns=["page", "host", "node", "style", "content"])
 
 
 def host_of(url: str) -> Column:
@@ -168,39 +227,26 @@ def host_of(url: str) -> Column:
     return F.when(host != "", host)
 
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """Per ``host`` the ``low`` nodes of its style tree.
+def unimportant_nodes(nodes: DataFrame) -> DataFrame:
+    """The (host, node) of low importance among ``nodes``, one row per page and node.
 
-    With ``m`` pages, a presentation or content seen on a share ``p`` of them adds
-    ``-p * log_m(p)``: 0 in total if all pages agree, 1 if all differ.  A node must
-    be on one page in ten, so a host has at most ten times as many as a page.
+    The entropy of a presentation or content that ``n`` of ``m`` pages share is
+    ``log(m) - sum(n * log(n)) / m``.  Divided by ``log(m)`` it is 0 if all pages
+    agree and 1 if all differ.
     """
-    seen = (
-        pages.where(F.col("html").isNotNull() & F.col("host").isNotNull()).select("host", "html")
-        .mapInPandas(_nodes, "host string, node long, style long, content long")
-        .groupBy("host", "node", "style", "content").agg(F.count("*").alias("pages"))
-    )
-
     def entropy(column: str) -> DataFrame:
-        node = Window.partitionBy("host", "node")
-        part = F.col("pages") / F.sum("pages").over(node)
         return (
-            seen.groupBy("host", "node", column).agg(F.sum("pages").alias("pages"))
-            .withColumn("of", F.sum("pages").over(node)).where(F.col("of") >= LEAST_PAGES).withColumn("part", part)
-            .groupBy("host", "node").agg((-F.sum(F.col("part") * F.log("part")) / F.log(F.max("of"))).alias(f"{column}_entropy"), F.max("of").alias("of"))
+            nodes.groupBy("host", "node", column).agg(F.count("*").alias("n"))
+            .groupBy("host", "node").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("shared")).where(F.col("m") >= LEAST_PAGES)
+            .select("host", "node", (1 - F.col("shared") / (F.col("m") * F.log("m"))).alias(f"{column}_entropy"))
         )
 
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     importance = (1 - CONTENT_PART) * F.col("style_entropy") + CONTENT_PART * F.col("content_entropy")
-    return (
-        entropy("style").join(entropy("content").drop("of"), ["host", "node"]).join(sizes, "host")
-        .where((importance < LEAST_IMPORTANCE) & (F.col("of") * NODE_SHARE >= F.col("all_pages")))
-        .groupBy("host").agg(F.collect_list("node").alias("low"))
-    )
+    return entropy("style").join(entropy("content"), ["host", "node"]).where(importance < LEAST_IMPORTANCE).select("host", "node")
 
 
 def _texts(html: pd.Series, low: pd.Series) -> pd.Series:
-    return pd.Series([PageReader(frozenset() if nodes is None else frozenset(nodes)).read(page or "").text() for page, nodes in zip(html, low)], dtype="object")
+    return pd.Series([text_of(page or "", frozenset() if nodes is None else frozenset(nodes)) for page, nodes in zip(html, low)], dtype="object")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -211,11 +257,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     without a host are read without a style tree.  A column ``text`` is replaced.
     """
     kept = [c for c in pages.columns if c.lower() != "text"]
-    low = unimportant_nodes(pages.select("html", host_of("url").alias("host"))).select(
-        F.col("host").alias("__host"), F.col("low").alias("__low"), F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("__share"))
-    share = F.pmod(F.xxhash64("html"), F.lit(HOST_SHARES))
+    page = F.xxhash64(host_of("url"), "html")
+    path = new_work_dir(pages.sparkSession, "page-nodes")
+    (pages.where(F.col("html").isNotNull() & host_of("url").isNotNull()).select(page.alias("page"), host_of("url").alias("host"), "html")
+     .mapInPandas(_nodes, "page long, host string, node long, style long, content long").write.mode("overwrite").parquet(path))
+    nodes = pages.sparkSession.read.parquet(path)
+    # A page has few nodes, so the list of those to leave out is short however many its host has.
+    low = nodes.join(unimportant_nodes(nodes), ["host", "node"]).groupBy(F.col("page").alias("__page")).agg(F.collect_set("node").alias("__low"))
     return (
-        pages.select(*kept).join(low, (host_of("url") == F.col("__host")) & (share == F.col("__share")), "left")
+        pages.select(*kept).join(low, page == F.col("__page"), "left")
         .withColumn("text", F.pandas_udf(_texts, "string")("html", "__low")).select(*kept, "text")
     )
 
