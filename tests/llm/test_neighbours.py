@@ -46,3 +46,38 @@ def test_long_vectors_find_all_their_neighbours(spark):
     want = brute(rows, lambda i: i < 40)
     assert len(got) == 400
     assert sum(r.vec_id in {j for _, j in want[r.query_id]} for r in got) >= 360
+
+
+def test_recall_for_vectors_of_mixed_length_and_exact_ties(spark):
+    """A tenth of the vectors is four times as long: their queries find ten rows early, but not the nearest ones."""
+    random = np.random.default_rng(8)
+    points = random.normal(size=(6000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[::10] *= 4
+    rows = [(i, v.tolist()) for i, v in enumerate(points)]
+    # A query with 40 equally near rows, far from all others.
+    rows += [(10_000, [50.0] * 32)] + [(10_001 + i, [50.0 + (j == i % 32) * (1 if i < 32 else -1) for j in range(32)]) for i in range(40)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in sorted(nearest_vectors(frame, F.col("vec_id") % 100 == 0).collect()):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    want = brute(rows, lambda i: i % 100 == 0)
+    assert got.pop(10_000) == list(range(10_001, 10_011))
+    assert sum(len({j for _, j in want[i]} & set(found)) for i, found in got.items()) >= 0.9 * 10 * len(got)
+
+
+def test_close_vectors_read_a_small_share(spark):
+    """The share of rows compared per query falls as vectors lie closer together."""
+    import pandas as pd
+
+    from wakeline.llm.neighbours import CELLS, _buckets
+
+    random = np.random.default_rng(9)
+    points = random.normal(size=(4000, 64))
+    frame = pd.DataFrame({"first_id": range(4000), "vector": list(points / np.linalg.norm(points, axis=1, keepdims=True))})
+    shares = []
+    for width in CELLS[:2]:
+        rows, asked = (pd.concat(_buckets(width, 5, probes)(iter([part]))) for part, probes in ((frame, 1), (frame[:50], 15)))
+        seen = asked[["first_id", "bucket"]].merge(rows[["first_id", "bucket"]], on="bucket", suffixes=("", "_row")).drop_duplicates(["first_id", "first_id_row"])
+        shares.append(len(seen) / 50 / 4000)
+    assert shares[0] < 0.15 < shares[1]

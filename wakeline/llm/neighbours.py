@@ -4,8 +4,12 @@ Each table cuts a few Gaussian projections of a vector into cells; a bucket is o
 combination of cells.  A query visits its own bucket and then the neighbouring
 ones in the order in which they are likely to hold near vectors: by the squared
 distances from the query to the cell borders it crosses.  Rows of the visited
-buckets are ranked by their exact distance.  Queries that find too few rows, such
-as vectors far longer than the others, go on to wider cells and at last to all rows.
+buckets are ranked by their exact distance.
+
+Hashing misses few rows that are near compared with the width of a cell.  So cells
+start narrow, and only queries whose neighbours are not that near go on to wider
+cells, and at last to all rows.  The denser the vectors lie, the fewer rows a query
+reads, and vectors far longer than the others find their neighbours too.
 """
 
 from __future__ import annotations
@@ -21,10 +25,12 @@ from pyspark.sql import functions as F
 from wakeline.llm.corpus import read_corpus
 from wakeline.session import checkpoint_root
 
-# Tables, projections per table, buckets visited per table, and the width of a cell for vectors of length 1.
-TABLES, PROJECTIONS, PROBES, CELL = 4, 3, 15, 1.5
-# How much wider the cells are for queries that found too few rows before.
-WIDER = (4, 16)
+# Tables, projections per table, and buckets visited per table.
+TABLES, PROJECTIONS, PROBES = 4, 3, 15
+# Widths of cells that are tried in turn for vectors of length 1; None compares all rows.
+CELLS = (0.4, 1.5, 6.0, 24.0, None)
+# Neighbours within this part of a cell's width are found nine times in ten or more.
+SAFE = 0.75
 # Rows used to measure the usual length of a vector, and rows and queries of a bucket that one task compares at a time.
 SCALE_ROWS, BLOCK_ROWS, BLOCK_QUERIES = 1000, 4096, 4096
 
@@ -64,7 +70,7 @@ def _nearest(keep: int):
     """A function from the rows and queries of one block to the ``keep`` nearest rows of each query."""
 
     def rank(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        parts = []
+        parts = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
         if len(rows) and len(queries):
             points = np.stack(rows.vector.to_numpy()).astype("float64")
             ids, norms = rows.first_id.to_numpy(), (points**2).sum(axis=1)
@@ -72,15 +78,15 @@ def _nearest(keep: int):
                 block = queries.iloc[start:start + 256]
                 asked = np.stack(block.vector.to_numpy()).astype("float64")
                 rough = norms[None] - 2 * asked @ points.T
-                # A few more than needed by the fast formula, then exact differences in double precision.
-                near = np.argpartition(rough, min(2 * keep, len(ids)) - 1, axis=1)[:, :2 * keep]
-                exact = np.sqrt(((asked[:, None] - points[near]) ** 2).sum(axis=2))
-                order = np.lexsort((ids[near], exact), axis=1)[:, :keep]
-                parts.append(pd.DataFrame({
-                    "query_first": np.repeat(block.first_id.to_numpy(), order.shape[1]),
-                    "first_id": ids[np.take_along_axis(near, order, 1)].ravel(),
-                    "score": np.take_along_axis(exact, order, 1).ravel()}))
-        return pd.concat(parts) if parts else pd.DataFrame({"query_first": [], "first_id": [], "score": []})
+                margin = 1e-9 * (norms.max() + (asked**2).sum(axis=1))
+                for query, vector, about, slack in zip(block.first_id, asked, rough, margin):
+                    # All rows up to the limit by the fast formula, however many tie, then exact differences in double precision.
+                    limit = np.partition(about, keep - 1)[keep - 1] if len(about) > keep else np.inf
+                    near = np.flatnonzero(about <= limit + slack)
+                    exact = np.sqrt(((vector - points[near]) ** 2).sum(axis=1))
+                    order = np.lexsort((ids[near], exact))[:keep]
+                    parts.append((np.full(len(order), query), ids[near][order], exact[order]))
+        return pd.DataFrame(dict(zip(("query_first", "first_id", "score"), map(np.concatenate, zip(*parts)))))
 
     return rank
 
@@ -138,8 +144,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: i
     left = asking.select("first_id", as_float.alias("vector")).distinct()
     best = Window.partitionBy("query_first").orderBy("score", "first_id")
 
-    def hashed(frame: DataFrame, wider: int, probes: int) -> DataFrame:
-        return frame.mapInPandas(_buckets(CELL * scale * wider, seed, probes), schema)
+    def hashed(frame: DataFrame, width: float, probes: int) -> DataFrame:
+        return frame.mapInPandas(_buckets(width, seed, probes), schema)
 
     def search(rows: DataFrame, queries: DataFrame) -> DataFrame:
         """The nearest rows of each query with all their ids, among the rows that share a bucket with it."""
@@ -148,17 +154,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: i
             .join(groups.select("first_id", "ids"), "first_id").select("query_first", "first_id", "score", "ids").checkpoint()
         )
 
-    found = search(hashed(every_row, 1, 1), hashed(left, 1, probes))
-    for wider in (*WIDER, None):
-        # A query finds itself too, so it needs more than k ids.
-        done = found.groupBy(F.col("query_first").alias("first_id")).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)
-        left = left.join(done.select("first_id"), "first_id", "left_anti").checkpoint()
-        if left.isEmpty():
-            break
-        # New names for the columns, since rows and queries come from the same frame.
-        by_size = lambda frame: frame.select(F.col("first_id").alias("first_id"), F.col("vector").alias("vector"), F.size("vector").cast("string").alias("bucket"))
-        more = search(by_size(every_row), by_size(left)) if wider is None else search(hashed(every_row, wider, 1), hashed(left, wider, 3**PROJECTIONS))
-        found = found.union(more).dropDuplicates(["query_first", "first_id"])
+    # New names for the columns, since rows and queries come from the same frame.
+    by_size = lambda frame: frame.select(F.col("first_id").alias("first_id"), F.col("vector").alias("vector"), F.size("vector").cast("string").alias("bucket"))
+    found = None
+    for cell in CELLS:
+        width = cell and cell * scale
+        more = search(hashed(every_row, width, 1), hashed(left, width, probes)) if cell else search(by_size(every_row), by_size(left))
+        found = more if found is None else found.union(more).dropDuplicates(["query_first", "first_id"])
+        if cell:
+            # A query finds itself too, so it needs more than k ids.
+            near = more.where(F.col("score") <= SAFE * width).groupBy(F.col("query_first").alias("first_id")).agg(F.sum(F.size("ids")).alias("n"))
+            left = left.join(near.where(F.col("n") > k).select("first_id"), "first_id", "left_anti").checkpoint()
+            if left.isEmpty():
+                break
 
     near = found.groupBy("query_first").agg(F.collect_list(F.struct("score", "ids")).alias("near"))
     final = Window.partitionBy("query_id").orderBy("score", "vec_id")
