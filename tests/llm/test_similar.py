@@ -82,3 +82,10 @@ def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 40)] + [(1, 1), (5, 3), (3, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {k: 100 for k in range(100, 141)} | {k: 7 for k in range(7, 40)} | {3: 3, 5: 3}
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b = "a first text about tides and harbours", " ".join(f"word{k}" for k in range(60))
+    rows = [(1, a), (2, a), (2, b), (3, b + " more"), (4, "quite another text of seven words"), (4, "quite another text of seven words"), (5, None), (5, None)]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (4, "quite another text of seven words"), (5, None), (5, None)], key=str)

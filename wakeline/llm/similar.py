@@ -311,9 +311,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, without those similar to one with a smaller doc_id; all rows without words stay."""
-    groups = similar_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("__copy"), "left_anti")
+    """The rows of ``docs``, columns unchanged, with one row of each group of similar texts; all rows without words stay.
+
+    The row with the smallest doc_id stays.  Rows are told apart by id and text, so
+    different texts under one id are judged apart, and equal rows count as copies.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0").select(F.col("doc_id").alias("__row"), "component_id").checkpoint()
+    ids = docs.select(row.alias("__row"), "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    kept = groups.join(ids, "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("kept"))
+    copies = groups.join(kept, "component_id").where("__row != kept").select("__row").distinct()
+    repeated = groups.join(kept, F.col("__row") == F.col("kept"), "left_semi").groupBy("__row").count().where("count > 1").select("__row")
+    left = docs.withColumn("__row", row).join(copies, "__row", "left_anti")
+    once = left.join(repeated, "__row", "left_anti").unionByName(left.join(repeated, "__row", "left_semi").dropDuplicates(["__row"]))
+    return once.select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
