@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from wakeline.functions.geo import within_boxes
-from wakeline.operators.dedup import dedup_latest
 from wakeline.plans.activity import hourly_activity, read_activity
 from wakeline.plans.last_position import last_position, read_last_position, vessel_map
 from wakeline.plans.maintenance import read_raw_table
@@ -18,7 +17,8 @@ from wakeline.plans.staging import stage_reports
 from wakeline.schemas import ENVELOPE_SCHEMA, RAW_COLUMNS, WIRE_COLUMNS
 from wakeline.sources.feed import default_area, parse_position_reports, read_envelopes
 from wakeline.streaming import live, replay
-from wakeline.streaming.live import LiveTables, start_live_tables
+from wakeline.sources.tables import read_raw
+from wakeline.streaming.live import LiveTables, start_live_tables, update_tables
 from wakeline.streaming.summaries import read_files
 
 
@@ -90,3 +90,17 @@ def test_a_withdrawn_value_gives_way_to_an_older_one(spark, tmp_path):
             live.live_batch(frame, "test", batch_id, [((40.0, 28.0), (42.0, 30.0))], tables)
         found.append(read_last_position(spark, tables.last_position).select("true_heading", "sog", "total_messages").first()[:])
     assert found == [(100, 2.0, 2), (80, 3.0, 2), (90, 3.0, 3)]
+
+
+def test_raw_deliveries_in_any_order(spark, small_dir, tmp_path):
+    """Newest deliveries first and some twice: older versions that arrive late change nothing."""
+    raw = read_raw(spark, small_dir)
+    tables, cuts = LiveTables(str(tmp_path)), ["2024-02-25 00:00:00", "2024-02-10 00:00:00"]
+    parts = [raw.where(f"consumed_at >= timestamp'{cuts[0]}'"), raw.where(f"consumed_at < timestamp'{cuts[0]}' AND consumed_at >= timestamp'{cuts[1]}'"),
+             raw.where(f"consumed_at < timestamp'{cuts[1]}'").unionByName(raw.sample(0.1, seed=1))]
+    for number, part in enumerate(parts):
+        update_tables(part.checkpoint(), f"test/{number}", tables)
+    staged = stage_reports(raw)
+    assert rows(read_last_position(spark, tables.last_position)) == rows(last_position(staged))
+    newest = staged.agg(F.max("produced_at").cast("string")).first()[0]
+    assert rows(read_activity(spark, tables.activity)) == rows(hourly_activity(staged, newest))

@@ -4,9 +4,10 @@
 ``refresh_staging`` persist it as a table partitioned by month and UTC day of
 ``produced_at``, rows clustered by vessel.  The incremental refresh reads only
 raw rows at or after the newest staged report time (a global, inclusive high
-water mark) and rewrites only the day partitions those rows land in.  Raw rows
-older than the mark that arrive later never reach staging; a full build
-recovers them.
+water mark).  Of the stored rows only those at the mark itself can change, so new
+reports are appended, and a day is rewritten only if such a row has a newer
+version.  Raw rows older than the mark that arrive later never reach staging; a
+repair or a full build recovers them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from wakeline.schemas import RAW_COLUMNS, REPORT_KEY, STAGED_COLUMNS, STAGED_SCH
 from wakeline.session import new_work_dir
 from wakeline.sources.tables import (
     partition_dirs, read_partitions, read_raw, read_table, table_exists, visible_at,
-    with_partition_keys, write_partitioned,
+    write_partitioned,
 )
 
 # Derived tables are partitioned by month, then by UTC day: an incremental
@@ -170,18 +171,22 @@ def refresh_staging_slice(spark: SparkSession, raw: DataFrame, path: str,
 
 
 def _replace_slice(spark: SparkSession, path: str, mark: dt.datetime, slice_: DataFrame) -> dt.datetime:
-    """Upsert a staged slice; returns the newest staged time after it."""
-    # One small job gives both the partitions the slice touches and its newest time.
-    per_part = (with_partition_keys(slice_, "produced_at", STAGED_PARTITIONS)
-                .groupBy(*STAGED_PARTITIONS)
-                .agg(F.unix_micros(F.max("produced_at")).alias("m")).collect())
-    if not per_part:
-        return mark
-    touched = [tuple(r[c] for c in STAGED_PARTITIONS) for r in per_part]
-    newest = utc_datetime(max(r["m"] for r in per_part))
-    upsert_table(spark, path, slice_, REPORT_KEY, STAGED_COLUMNS, "produced_at",
-                 STAGED_PARTITIONS, ["user_id"], touched=touched)
-    return max(mark, newest)
+    """Upsert a staged slice, all of it at or after the table's newest time ``mark``; returns the newest time after it."""
+    at_mark = F.col("produced_at") == to_ts(mark)
+    # Reports of one microsecond: at most one per vessel.
+    stored = read_staging(spark, path, since=mark).where(at_mark).select(*REPORT_KEY, F.col("consumed_at").alias("held")).persist()
+    try:
+        changed = slice_.where(at_mark).join(stored, REPORT_KEY).where(F.col("consumed_at") != F.col("held")).select(*slice_.columns)
+        new = anti_join(slice_, stored, REPORT_KEY)
+        newest = high_water_mark(new)
+        if not changed.isEmpty():
+            upsert_table(spark, path, changed, REPORT_KEY, STAGED_COLUMNS, "produced_at", STAGED_PARTITIONS, ["user_id"])
+        if newest is None:
+            return mark
+        write_partitioned(new, path, "produced_at", STAGED_PARTITIONS, ["user_id"], mode="append")
+        return max(mark, newest)
+    finally:
+        stored.unpersist()
 
 
 # --------------------------------------------------------------------------------------

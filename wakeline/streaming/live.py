@@ -35,7 +35,7 @@ from wakeline.plans.last_position import VALUE_COLUMNS
 from wakeline.plans.maintenance import append_raw
 from wakeline.plans.staging import STAGED_PARTITIONS, read_staging, staging_mark
 from wakeline.schemas import (
-    ACTIVITY_COLUMNS, ACTIVITY_KEY, ACTIVITY_SCHEMA, LAST_POSITION_COLUMNS, LAST_POSITION_KEY, LAST_POSITION_SCHEMA,
+    ACTIVITY_COLUMNS, ACTIVITY_KEY, ACTIVITY_SCHEMA, LAST_POSITION_KEY, LAST_POSITION_SCHEMA,
     RAW_COLUMNS, REPORT_KEY, STAGED_SCHEMA,
 )
 from wakeline.session import checkpoint_root
@@ -137,6 +137,17 @@ def live_batch(envelopes: DataFrame, stream: str, batch_id: int, area: Iterable,
     finally:
         classified.unpersist()
     append_raw(arrived, tables.raw)
+    update_tables(arrived, f"{stream}/{batch_id}", tables)
+
+
+def update_tables(arrived: DataFrame, batch: str, tables: LiveTables) -> None:
+    """Take the raw reports of one batch through staging, last positions and activity.
+
+    Reports may come in any order, repeated, and in an older version than one that
+    is staged already.  ``batch`` names the batch when it is repeated, and ``arrived``
+    must give the same rows each time it is read.
+    """
+    spark = arrived.sparkSession
     days = set(touched_partitions(with_partition_keys(arrived, "produced_at", STAGED_PARTITIONS), STAGED_PARTITIONS))
     if not days:
         return
@@ -148,7 +159,7 @@ def live_batch(envelopes: DataFrame, stream: str, batch_id: int, area: Iterable,
               .withColumn("hour", hour_start("produced_at")).join(hours, ["user_id", "hour"], "left_semi").drop("hour").persist())
     try:
         summarised = _days(spark, tables.activity, days, ACTIVITY_SCHEMA, ACTIVITY_COLUMNS)
-        _update_positions(spark, staged, hours, summarised, f"{stream}/{batch_id}", tables)
+        _update_positions(spark, staged, hours, summarised, batch, tables)
         _update_activity(spark, staged, summarised, staging_mark(spark, tables.staging), tables)
     finally:
         staged.unpersist()
@@ -185,6 +196,14 @@ def _update_activity(spark: SparkSession, staged: DataFrame, summarised: DataFra
     upsert_table(spark, tables.activity, updates, ACTIVITY_KEY, ACTIVITY_COLUMNS, "hour", ACTIVITY_PARTITIONS, ["user_id"])
 
 
+def start_live_summaries(raw: DataFrame, tables: LiveTables, checkpoint: str, available_now: bool = False,
+                         processing_time: str | None = None, after_batch: AfterBatch | None = None) -> StreamingQuery:
+    """Keep staging, last positions and activity up to date from a stream of raw deliveries, repeats included."""
+    checkpoint_root(raw.sparkSession)
+    writer = each_batch(raw, lambda batch, batch_id: update_tables(batch.checkpoint(), f"{checkpoint}/{batch_id}", tables), after_batch)
+    return start(writer, checkpoint, available_now, processing_time)
+
+
 def start_live_tables(envelopes: DataFrame, area: Iterable, tables: LiveTables, checkpoint: str, available_now: bool = False,
                       processing_time: str | None = None, after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Keep all tables up to date from a stream of captured envelopes."""
