@@ -72,3 +72,12 @@ def test_names_without_a_title_are_replaced_too(spark):
     (row,) = with_surrogates(spark.createDataFrame([(text,), ], "text string"), "k").collect()
     found = re.fullmatch(r"(\w+) rang\. Mrs (\w+na) (\w+) called; (\w+) (\w+) said (\w+)'s smith is Smithson\.", row.text)
     assert found and found[1] == found[3] == found[5] == found[6] != "Smith" and found[2] == found[4] != "Jane" and row.n_replaced == 4
+
+
+def test_months_and_colours_stay_beside_people_of_that_name(spark):
+    texts = ["Mrs May spoke in May 2024. Later May said no.", "Mr Brown likes Brown bears; Brown's dog and Tom Brown do not.", "Mr Tom Brown saw Tom Brown."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in with_surrogates(docs, "k").orderBy("doc_id").collect()]
+    may = re.fullmatch(r"Mrs (\w+) spoke in May 2024\. Later (\w+) said no\.", got[0])
+    brown = re.fullmatch(r"Mr (\w+) likes Brown bears; (\w+)'s dog and Tom Brown do not\.", got[1])
+    assert may and may[1] == may[2] != "May" and brown and brown[1] == brown[2] != "Brown" and "Brown" not in got[2]

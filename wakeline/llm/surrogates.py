@@ -8,6 +8,8 @@ would equal another real entity, draw again, so different ones stay different.
 Surrogates grow as they draw again, so free ones do not run out.  Family and given
 names have surrogates of their own, so a person keeps the name under any title,
 and where the full or the family name stands without one in the same text.
+Family names that are ordinary words too are left there unless a person does or
+owns something.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ ENTITY = "|".join([
 ])
 # Texts without any of these hold no entity.
 _SIGN = rf"[0-9@]|(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}"
+# Family names that are also months, colours or other words that often start with a capital.
+_WORD_NAMES = "april august baker bell black brown bush church cook day field gray green grey hall hill june king lake long march may park price rich rose short stone summer white winter wood young".split()
+# What follows a name where it means a person.
+_PERSON = r"(?=['’]s\b| (?:agreed|answered|asked|called|explained|has|is|met|rang|replied|said|says|spoke|told|thinks|thought|was|went|who|wrote)\b)"
 _HEX = "0123456789abcdef"
 # E-mail addresses and numbers keep their length for so many draws; names have no length to keep.
 SAME_LENGTH = 4
@@ -149,7 +155,9 @@ def _found(text: Column) -> Column:
 def _untitled(names: Column) -> Column:
     """A pattern for all entities and for the full and family names of ``names``, which have titles; any case after a capital."""
     full = F.transform(names, lambda n: F.regexp_replace(n, _TITLE, ""))
-    words = F.array_distinct(F.concat(F.filter(full, lambda n: n.contains(" ")), F.transform(full, lambda n: F.substring_index(n, " ", -1))))
+    family = F.transform(F.transform(full, lambda n: F.substring_index(n, " ", -1)), lambda n: F.when(
+        F.lower(n).isin(_WORD_NAMES), F.concat(n, F.lit(_PERSON))).otherwise(n))
+    words = F.array_distinct(F.concat(F.filter(full, lambda n: n.contains(" ")), family))
     return F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
 
 
