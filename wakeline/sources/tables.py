@@ -129,6 +129,12 @@ def partition_dirs(spark: SparkSession, path: str, partition_cols: Sequence[str]
     return [(p.toString(), vals) for p, vals in level if fs.listStatus(p)]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True once a write of the whole folder ``path`` has succeeded."""
+    fs, mark = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(mark)
+
+
 def current_slot(spark: SparkSession, path: str) -> str | None:
     """The folder of an unpartitioned table that holds its newest complete contents, if any.
 

@@ -17,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.plans.last_position import read_last_position, vessel_map
 from wakeline.plans.maintenance import read_raw_table
 from wakeline.plans.staging import read_staging, stage_reports
-from wakeline.schemas import ENVELOPE_SCHEMA, RAW_SCHEMA, STAGED_SCHEMA, TOPIC_SCHEMA
+from wakeline.schemas import ENVELOPE_SCHEMA, RAW_SCHEMA, REPORT_KEY, STAGED_SCHEMA, TOPIC_SCHEMA
 from wakeline.session import new_work_dir
 from wakeline.sources.feed import default_area, read_envelopes
 from wakeline.sources.tables import read_input, read_raw
 from wakeline.streaming.batches import AfterBatch
 from wakeline.streaming.ingest import start_topic_ingest
 from wakeline.streaming.live import LiveTables, start_live_tables
+from wakeline.streaming.silence import read_alarms, start_silence_watch
 from wakeline.streaming.summaries import WINDOW_COLUMNS, read_files, start_hourly_activity, start_last_position, start_staging_stream
 
 # Micro-batches of a replay, and files of a batch, written and read in parallel.
@@ -120,3 +121,13 @@ def feed_to_vessel_map(spark: SparkSession, tables_dir: str, chunks: int = CHUNK
         read_files(spark, f"{root}/landing", ENVELOPE_SCHEMA, FILES), area, tables, f"{root}/checkpoint",
         available_now=True, after_batch=after_batch), chunks // 2)
     return vessel_map(read_last_position(spark, tables.last_position))
+
+
+def silence_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw deliveries streamed in table order through the watch for silent vessels; stopped and resumed."""
+    root = new_work_dir(spark, "silence-watch")
+    reports = read_raw(spark, tables_dir).select(*REPORT_KEY).withColumn("_row", F.monotonically_increasing_id())
+    land_in_order(reports, ["_row"], f"{root}/landing")
+    replay(lambda after_batch: start_silence_watch(
+        read_files(spark, f"{root}/landing", reports.drop("_row").schema, FILES), root, available_now=True, after_batch=after_batch))
+    return read_alarms(spark, root)
