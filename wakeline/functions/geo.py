@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 # The subscription area of the feed: corners [lat, lon] = [40.87, 28.69] and [41.11, 29.14].
 DEFAULT_BOX = ((40.87, 28.69), (41.11, 29.14))
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def metres_between(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Great-circle distance on a sphere, from coordinates in degrees."""
+    north, east = F.radians(lat_a) - F.radians(lat_b), F.radians(lon_a) - F.radians(lon_b)
+    half = F.sin(north / 2) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.sin(east / 2) ** 2
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), half)))
 
 
 def _valid_position(lat: Column, lon: Column) -> Column:

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import boxes_of_set
+from wakeline.functions.geo import EARTH_RADIUS_M, boxes_of_set, metres_between
 from wakeline.functions.timekeys import hour_start, to_ts
+from wakeline.operators.sequence import with_previous
 from wakeline.plans.refresh import Warehouse, run_schedule, slice_partitions
 from wakeline.plans.activity import read_activity
 from wakeline.schemas import REPORT_KEY
 from wakeline.session import new_work_dir
 from wakeline.sources.tables import read_input, read_raw
 
-EARTH_RADIUS_M = 6_371_000.0
 # Runs of a refresh that did not keep its schedule.
 IRREGULAR_RUNS = tuple(f"2024-03-04 {t}:00" for t in ("06:30", "07:15", "12:30", "15:10", "16:10", "21:40", "23:20"))
 
 
-def staged_positions(raw: DataFrame) -> DataFrame:
-    """(user_id, produced_at, latitude, longitude) of the latest version of each report, known positions only."""
-    position = F.struct("latitude", "longitude")
+def staged_positions(raw: DataFrame, *more: str) -> DataFrame:
+    """(user_id, produced_at, latitude, longitude, ``more``) of the latest version of each report, known positions only."""
+    position = F.struct("latitude", "longitude", *more)
     return (
         raw.groupBy(*REPORT_KEY).agg(F.max_by(position, F.struct("consumed_at", position)).alias("at"))
         .select(*REPORT_KEY, "at.*").where("latitude != 91 AND longitude != 181")
@@ -54,16 +54,8 @@ def visits(positions: DataFrame, boxes: list, silence: str = "1 hour") -> DataFr
         return positions.select(F.lit(0).alias("box_id"), "user_id", F.col("produced_at").alias("entered_at"),
                                 F.col("produced_at").alias("last_inside_at"), F.lit(0).cast("long").alias("reports")).limit(0)
     here = lambda point: F.transform(F.filter(F.expr(f"array({', '.join(sides)})"), lambda b: point["latitude"].between(b["s"], b["n"]) & point["longitude"].between(b["w"], b["e"])), lambda b: b["id"])
-    report = F.struct("produced_at", "latitude", "longitude")
-    days = positions.withColumn("day", F.to_date("produced_at"))
-    before_day = (
-        days.groupBy("user_id", "day").agg(F.max(report).alias("last"))
-        .withColumn("before_day", F.lag("last").over(Window.partitionBy("user_id").orderBy("day"))).select("user_id", "day", "before_day")
-    )
-    in_day = Window.partitionBy("user_id", "day").orderBy("produced_at")
     inside = (
-        days.withColumn("before", F.lag(report).over(in_day)).join(before_day, ["user_id", "day"])
-        .withColumn("before", F.coalesce("before", "before_day"))
+        with_previous(positions, ["produced_at", "latitude", "longitude"])
         .withColumn("boxes_before", F.when(F.col("before.produced_at") >= F.col("produced_at") - F.expr(f"INTERVAL {silence}"), here(F.col("before"))))
         .select("user_id", "day", "produced_at", "boxes_before", F.explode(here(F.struct("latitude", "longitude"))).alias("box_id"))
         .withColumn("starts", (~F.coalesce(F.array_contains("boxes_before", F.col("box_id")), F.lit(False))).cast("int"))
@@ -100,13 +92,11 @@ def encounters(positions: DataFrame, metres: float = 1852.0, seconds: int = 10)
         .withColumn("c", F.explode(F.array_distinct(F.array(*[column(F.col("longitude") + k * width(F.col("band")), F.col("band")) for k in (-1, 0, 1)]))))
         .select("p", "band", "c", "user_id", "t", "produced_at", "latitude", "longitude")
     )
-    lat_a, lat_b = F.radians("latitude"), F.radians("latitude_b")
-    half = F.sin((lat_a - lat_b) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((F.radians("longitude") - F.radians("longitude_b")) / 2) ** 2
     # The later report looks back; of two at the same time, the one of the larger id.
     back = (F.col("t") > F.col("t_b")) | ((F.col("t") == F.col("t_b")) & (F.col("user_id") > F.col("user_id_b")))
     return (
         looks.join(rows, ["p", "band", "c"]).where((F.col("user_id") != F.col("user_id_b")) & back & (F.col("t") - F.col("t_b") <= int(seconds * 1e6)))
-        .withColumn("metres", 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), half)))).where(F.col("metres") <= metres)
+        .withColumn("metres", metres_between(*map(F.col, ("latitude", "longitude", "latitude_b", "longitude_b")))).where(F.col("metres") <= metres)
         .groupBy(F.least("user_id", "user_id_b").alias("vessel_a"), F.greatest("user_id", "user_id_b").alias("vessel_b"), hour_start("produced_at").alias("hour"))
         .agg(F.min("metres").alias("closest_m"))
     )
