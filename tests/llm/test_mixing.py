@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from wakeline.llm import mixing
 from wakeline.llm.mixing import document_mix, mixed_documents, plan_mix
 
 SCHEMA = "doc_id long, text string, source string"
@@ -69,3 +70,16 @@ def test_copies_match_the_plan_and_odd_rows_survive(spark):
 def test_a_corpus_without_words(spark, text):
     docs = spark.createDataFrame([(1, text, "s")], SCHEMA)
     assert [r.taken for r in plan_mix(docs).collect()] == [0]
+
+
+def test_the_way_to_the_plan_changes_nothing(spark, monkeypatch):
+    """One source holds most rows; few sources are broadcast, and beyond the limit each source is split."""
+    rows = [(i, "w " * (i % 9), "hot" if i % 10 else f"s{i % 70}") for i in range(700)] + [(900, "a b", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plans = []
+    for limit, join in ((mixing.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "__salt")):
+        monkeypatch.setattr(mixing, "BROADCAST_BYTES", limit)
+        plan = plan_mix(docs)
+        assert join in plan._jdf.queryExecution().toString()
+        plans.append(sorted(plan.collect(), key=lambda r: r.doc_id))
+    assert check(plans[0]) and plans[0] == plans[1]

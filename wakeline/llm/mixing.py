@@ -5,7 +5,8 @@ rest of the budget is a weighted sample without replacement after Efraimidis
 and Spirakis: every document draws an exponential key divided by its quality
 weight, and documents are taken in the order of their keys until their words
 fill the budget.  The sums run over ranges of keys, and only the range in which
-a budget ends is ever sorted, so no source is gathered in one task.
+a budget ends is ever sorted, so no source is gathered in one task.  The finished
+plan has one row per source; texts stay where they are read unless it is large.
 """
 
 from __future__ import annotations
@@ -15,11 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import WORD, read_corpus, text_or_empty, word_count
+from wakeline.llm.corpus import read_corpus, text_or_empty, word_count
+from wakeline.session import checkpoint_root
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 KEY_RANGES = 4096
+# Bytes up to which the plan of all sources is sent to every task, and the parts into which a source is split beyond that.
+BROADCAST_BYTES = 16 << 20
+SALTS = 64
 _SYMBOLS = r"[#$%&*|@{}<>\\^~]"
 
 
@@ -65,6 +70,19 @@ def _keyed(docs: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _beside_plan(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """``keyed`` documents, each with the row of ``plan`` for its source; no source lands in one task."""
+    checkpoint_root(keyed.sparkSession)
+    plan = plan.checkpoint()
+    same = F.col("source").eqNullSafe(F.col("__source"))
+    size = plan.agg(F.sum(100 + F.coalesce(F.octet_length("__source"), F.lit(0)))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return keyed.join(F.broadcast(plan), same, "left")
+    salted = keyed.withColumn("__salt", F.pmod(F.hash("__key"), F.lit(SALTS)))
+    parts = plan.withColumn("__part_of", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(parts, same & (F.col("__salt") == F.col("__part_of")), "left").drop("__salt", "__part_of")
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """``docs`` (doc_id, text, source and more) with their part in the mix.
 
@@ -113,7 +131,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_epo
     extra = F.when(at_cut, F.col("__part")).when(first, F.col("__size")).otherwise(0).cast("long")
     kept = [c for c in keyed.columns if not c.startswith("__")]
     return (
-        keyed.join(plan, same, "left")
+        _beside_plan(keyed, plan)
         .withColumn("extra", extra)
         .select(*kept, F.col("__size").alias("size"), "source_size", "target", F.col("epochs").cast("int").alias("epochs"), "extra",
                 (F.col("epochs") * F.col("__size") + F.col("extra")).cast("long").alias("taken"))
