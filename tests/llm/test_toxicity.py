@@ -59,3 +59,12 @@ def test_held_out_accuracy(spark, medium_dir):
     assert all(crc32(str(r.doc_id).encode()) % 5 == 0 for r in got)
     called = [truth[r.doc_id] for r in got if r.predicted]
     assert sum(called) >= 0.9 * sum(truth[r.doc_id] for r in got) and sum(called) >= 0.95 * len(called)
+
+
+def test_all_telling_words_count():
+    """However many words tell, none is left out; made-up words stand for insults."""
+    from wakeline.llm.toxicity import choose_vocabulary
+    insults = [f"grr{k}" for k in range(700)]
+    toxic = [" ".join(["you", *insults[k % 70::70]]) for k in range(1400)]
+    found = choose_vocabulary(toxic, [f"you and word{k % 50} here" for k in range(4200)])
+    assert all(f"<{x}>" in found for x in insults) and "<you>" not in found

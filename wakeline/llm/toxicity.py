@@ -8,7 +8,8 @@ vocabulary holds the words and grams that labelled texts show to matter; every
 other word has the zero vector, so windows without any of them share one score.
 
 Training runs on Spark's driver over at most ``TRAIN_TOXIC`` + ``TRAIN_CLEAN``
-labelled texts, picked by a hash of their ids; scoring is distributed.
+labelled texts of up to ``TRAIN_LENGTH`` characters, picked by a hash of their ids;
+scoring is distributed and covers whole texts of any length.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.corpus import held_out_fold, read_corpus
 
 TRAIN_TOXIC, TRAIN_CLEAN = 800, 1500
-VOCABULARY = 400
+TRAIN_LENGTH = 100_000
 GRAM_LENGTHS = (4, 5, 6)
 WINDOW, STRIDE = 128, 64
 INPUTS, HIDDEN, ATTENTION = 8, 8, 8
@@ -53,7 +54,7 @@ def _one_of_each_copy(texts: list[str]) -> list[str]:
 
 
 def choose_vocabulary(toxic: list[str], clean: list[str]) -> dict[str, float]:
-    """The words and grams with the strongest evidence for toxic texts, with their log odds.
+    """All words and grams with clear evidence for toxic texts, strongest first, with their log odds.
 
     An entry may tell by being there or by coming twice or more.  The evidence is
     a likelihood ratio, and must be larger than chance would give to the best of
@@ -77,7 +78,7 @@ def choose_vocabulary(toxic: list[str], clean: list[str]) -> dict[str, float]:
             if ratio > max(least, evidence.get(x, 0)):
                 evidence[x] = ratio
                 odds[x] = log((n + 0.5) / (len(toxic) + 1)) - log((other + 0.5) / (len(clean) + 1))
-    return {x: odds[x] for x in sorted(evidence, key=lambda x: (-evidence[x], x))[:VOCABULARY]}
+    return {x: odds[x] for x in sorted(evidence, key=lambda x: (-evidence[x], x))}
 
 
 class ToxicityModel:
@@ -267,12 +268,14 @@ def fit(toxic: list[str], clean: list[str], seed: int = 3) -> ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents outside the held-out fold that ``labels`` marks; without such rows it calls nothing toxic."""
     marked = labels.where(held_out_fold() != 0).select("doc_id", "toxic").distinct()
+    # One text per id, so that repeated ids do not bring more than ``most`` texts to the driver.
+    usable = docs.where(F.length("text") <= TRAIN_LENGTH).select("doc_id", "text")
     texts = {}
     for label, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN)):
         # At most ``most`` ids, so they are safe to broadcast and their texts to collect.
         chosen = F.broadcast(marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id"))
-        found = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
-        texts[label] = [r.text for r in sorted(found.collect())[:2 * most]]
+        found = usable.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        texts[label] = [r.text for r in sorted(found.collect())]
     return fit(texts[1], texts[0])
 
 
