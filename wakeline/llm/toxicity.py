@@ -8,8 +8,9 @@ vocabulary holds the words and grams that labelled texts show to matter; every
 other word has the zero vector, so windows without any of them share one score.
 
 Training runs on Spark's driver over at most ``TRAIN_TOXIC`` + ``TRAIN_CLEAN``
-labelled texts of up to ``TRAIN_LENGTH`` characters, picked by a hash of their ids;
-scoring is distributed and covers whole texts of any length.
+labelled texts, picked by a hash of their ids; the longest of them are left out if
+they exceed ``TRAIN_CHARACTERS`` together.  Scoring is distributed and covers all
+texts, whole.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from zlib import crc32
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.corpus import held_out_fold, read_corpus
 
 TRAIN_TOXIC, TRAIN_CLEAN = 800, 1500
-TRAIN_LENGTH = 100_000
+TRAIN_CHARACTERS = 50_000_000
 GRAM_LENGTHS = (4, 5, 6)
 WINDOW, STRIDE = 128, 64
 INPUTS, HIDDEN, ATTENTION = 8, 8, 8
@@ -269,13 +270,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents outside the held-out fold that ``labels`` marks; without such rows it calls nothing toxic."""
     marked = labels.where(held_out_fold() != 0).select("doc_id", "toxic").distinct()
     # One text per id, so that repeated ids do not bring more than ``most`` texts to the driver.
-    usable = docs.where(F.length("text") <= TRAIN_LENGTH).select("doc_id", "text")
+    usable = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    so_far = F.sum(F.length("text").cast("long")).over(Window.orderBy(F.length("text"), "doc_id"))
     texts = {}
     for label, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN)):
         # At most ``most`` ids, so they are safe to broadcast and their texts to collect.
         chosen = F.broadcast(marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id"))
         found = usable.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-        texts[label] = [r.text for r in sorted(found.collect())]
+        bounded = found.withColumn("__so_far", so_far).where(F.col("__so_far") <= TRAIN_CHARACTERS).select("doc_id", "text")
+        texts[label] = [r.text for r in sorted(bounded.collect())]
     return fit(texts[1], texts[0])
 
 
