@@ -81,3 +81,21 @@ def test_months_and_colours_stay_beside_people_of_that_name(spark):
     may = re.fullmatch(r"Mrs (\w+) spoke in May 2024\. Later (\w+) said no\.", got[0])
     brown = re.fullmatch(r"Mr (\w+) likes Brown bears; (\w+)'s dog and Tom Brown do not\.", got[1])
     assert may and may[1] == may[2] != "May" and brown and brown[1] == brown[2] != "Brown" and "Brown" not in got[2]
+
+
+def test_names_are_found_without_a_title_and_as_a_whole(spark):
+    name = r"[A-Z][a-z]+"
+    wanted = [
+        ("Dr. John Smith saw Alice Jones. Jones smiled.", rf"Dr\. ({name}) ({name}) saw ({name}na) ({name})\. \4 smiled\."),
+        ("Prof. Dr. Anna Miller-Hay and Mr O'Brien", rf"Prof\. Dr\. {name}na {name} and Mr {name}"),
+        ("Mr John F. Kennedy, John F. Kennedy", rf"Mr ({name} [A-Z]\. {name}), \1"),
+        ("Hi, my name is Zoltan Kovacs.", rf"Hi, my name is {name} {name}\."),
+        ("Меня зовут Иван Петров.", r"Меня зовут [А-Я][а-я]+н [А-Я][а-я]+\."),
+    ]
+    plain = ["The White House and New York Times said so.", "Anna said hello to Peter.", "my name is on the list", "Doctor who? Paul, Minister."]
+    docs = spark.createDataFrame(list(enumerate([*(t for t, _ in wanted), *plain])), "doc_id long, text string")
+    got = [r.text for r in with_surrogates(docs, "k").orderBy("doc_id").collect()]
+    for (text, form), new in zip(wanted, got):
+        assert re.fullmatch(form, new), new
+        assert not {w for w in re.findall(r"\w{4,}", text) if w[0].isupper()} & set(re.findall(r"\w+", new)) - {"Prof", "Меня"}
+    assert got[len(wanted):] == plain

@@ -1,13 +1,14 @@
 """Surrogates for personal data in texts.
 
-E-mail and IP addresses, phone, card and social security numbers, and names after
-a title are replaced by invented ones of the same kind and form.  A surrogate
+E-mail and IP addresses, phone, card and social security numbers, and names are
+replaced by invented ones of the same kind and form.  Names are found after a title,
+after words that introduce a person, and where a common given name starts them.  A surrogate
 follows from a secret key and from the entity however it is written, so it is the
 same everywhere in the corpus.  Entities whose surrogates would coincide, or
 would equal another real entity, draw again, so different ones stay different.
 Surrogates grow as they draw again, so free ones do not run out.  Family and given
 names have surrogates of their own, so a person keeps the name under any title,
-and where the full or the family name stands without one in the same text.
+and where the full or the family name stands alone in the same text.
 Family names that are ordinary words too are left there unless a person does or
 owns something.
 """
@@ -26,7 +27,23 @@ _IP = rf"(?<![0-9A-Za-z.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9A-Za-z]|\.[0-9])"
 # Titles before a name, by gender.
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
-_TITLE = rf"^(?:{_FEMALE}|{_MALE})\.? "
+_NEUTRAL = "Doctor|Dr|Dra|Professor|Prof|Доктор|Профессор"
+_ANY_TITLE = f"{_FEMALE}|{_MALE}|{_NEUTRAL}"
+_TITLE = rf"^(?:(?:{_ANY_TITLE})\.? )+"
+# Common given names that are not ordinary words too, by gender.
+_WOMEN = """Alice Amanda Amy Andrea Angela Anna Anne Barbara Brigitte Camille Carla Carmen Carolina Caroline Catherine Charlotte Chloé Christina Claudia Deborah
+Donna Elena Elisabeth Elizabeth Emily Emma Erika Eva Hannah Heather Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen Katharina Kathleen Katherine Laura Lauren Léa
+Linda Lisa Lucía Margaret Maria María Marie Martha Mary Melissa Michelle Monika Nancy Nicole Olivia Pamela Patricia Petra Rachel Rebecca Sabine Samantha Sandra Sarah
+Sharon Sofía Sophia Sophie Stephanie Susan Susanne Ursula Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна""".split()
+_MEN = """Adam Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Diego Donald Edward Eric Fernando François George Gregory
+Hans Heinrich Henry Jacob Jacques James Jason Javier Jeffrey Jerry John Jonathan José Joseph Joshua Juan Jürgen Karl Kenneth Kevin Klaus Larry Luis Manuel Matthew Michael
+Miguel Nicholas Nicolas Pablo Patrick Paul Pedro Peter Philippe Pierre Richard Robert Ronald Samuel Scott Stefan Stephen Steven Thomas Timothy William Wolfgang
+Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей""".split()
+# What comes before a name that a person gives.
+_INTRODUCED = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+_FAMILY = rf"(?: \p{{Lu}}\.)?(?: {_NAME}){{1,2}}"
+_GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(_WOMEN + _MEN)})"
 ENTITY = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}",
     _IP,
@@ -34,10 +51,12 @@ ENTITY = "|".join([
     r"(?<![0-9A-Za-z+])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9A-Za-z])",
     r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9A-Za-z])",
     r"(?<![0-9A-Za-z+])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z])",
-    rf"(?<![\p{{L}}-])(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    rf"(?<![\p{{L}}-])(?:(?:{_ANY_TITLE})\.? )+{_NAME}(?:{_FAMILY})?",
+    rf"(?<![\p{{L}}-]){_GIVEN}{_FAMILY}",
+    rf"(?<=(?:{_INTRODUCED}) ){_NAME}(?:{_FAMILY})?",
 ])
 # Texts without any of these hold no entity.
-_SIGN = rf"[0-9@]|(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}"
+_SIGN = rf"[0-9@]|(?:{_ANY_TITLE})\.? \p{{Lu}}|{_GIVEN} \p{{Lu}}|(?:{_INTRODUCED}) \p{{Lu}}"
 # Family names that are also months, colours or other words that often start with a capital.
 _WORD_NAMES = "april august baker bell black brown bush church cook day field gray green grey hall hill june king lake long march may park price rich rose short stone summer white winter wood young".split()
 # What follows a name where it means a person.
@@ -74,15 +93,15 @@ def parts_of(entity: Column, female: Column) -> Column:
 
     def names(words: Column) -> Column:
         family = part(F.lit("family"), F.lower(F.element_at(words, -1)), F.element_at(words, -1))
-        given = part(F.lit("given"), F.concat(F.when(female, "f ").otherwise("m "), F.lower(words[0])), words[0])
-        return F.when(F.size(words) == 2, F.array(given, family)).otherwise(F.array(family))
+        given = lambda word: part(F.lit("given"), F.concat(F.when(female, "f ").otherwise("m "), F.lower(word)), word)
+        return F.concat(F.transform(F.slice(words, F.lit(1), F.size(words) - 1), given), F.array(family))
 
     return with_value(kind_of(entity), lambda kind: F.when(
         kind == "name", with_value(F.split(F.regexp_replace(entity, _TITLE, ""), " "), names)).otherwise(F.array(part(kind, plain_form(kind, entity), entity))))
 
 
 def _is_female(entity: Column) -> Column:
-    return entity.rlike(rf"^(?:{_FEMALE})\.? ")
+    return entity.rlike(rf"^(?:(?:{_NEUTRAL})\.? )*(?:(?:{_FEMALE})\.? |(?:{'|'.join(_WOMEN)})(?!\p{{L}}))")
 
 
 def _drawn(key: str, *parts: Column) -> Column:
@@ -143,6 +162,7 @@ def _dressed(kind: Column, entity: Column, surrogate: Column) -> Column:
         c.rlike("[0-9]"), F.substring(surrogate, F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), "")
     return (
         F.when(kind.isin("email", "ip"), surrogate)
+        .when((kind == "given") & entity.endswith("."), F.concat(F.upper(F.substring(F.substring_index(surrogate, " ", -1), 1, 1)), F.lit(".")))
         .when(kind.isin("family", "given"), F.initcap(F.substring_index(surrogate, " ", -1)))
         .otherwise(F.concat(digits, F.substring(surrogate, F.length(F.regexp_replace(entity, "[^0-9]", "")) + 1, F.length(surrogate))))
     )
@@ -153,12 +173,12 @@ def _found(text: Column) -> Column:
 
 
 def _untitled(names: Column) -> Column:
-    """A pattern for all entities and for the full and family names of ``names``, which have titles; any case after a capital."""
+    """A pattern for all entities and for the full and family names of ``names`` where they stand alone; any case after a capital."""
     full = F.transform(names, lambda n: F.regexp_replace(n, _TITLE, ""))
     family = F.transform(F.transform(full, lambda n: F.substring_index(n, " ", -1)), lambda n: F.when(
         F.lower(n).isin(_WORD_NAMES), F.concat(n, F.lit(_PERSON))).otherwise(n))
     words = F.array_distinct(F.concat(F.filter(full, lambda n: n.contains(" ")), family))
-    return F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.regexp_replace(F.array_join(words, "|"), r"\.", r"\\."), F.lit(r")(?![\p{L}\p{N}])"))
 
 
 def _redrawn(docs: DataFrame, key: str) -> DataFrame:
@@ -202,7 +222,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         def dressed(part: Column) -> Column:
             attempt = F.coalesce(F.try_element_at("__again", F.concat_ws(":", part["kind"], part["plain"])), F.lit(0))
             return _dressed(part["kind"], part["written"], surrogate_form(key, part["kind"], part["plain"], attempt))
-        # A name without a title has the gender of the same name with one.
+        # A name that does not tell its gender has that of the same name where it does.
         female = _is_female(entity) | F.exists("__names", lambda n: _is_female(n) & F.lower(n).endswith(F.concat(F.lit(" "), F.lower(entity))))
         return F.concat(F.regexp_extract(entity, f"({_TITLE})", 1), F.array_join(F.transform(parts_of(entity, female), dressed), " "))
 
@@ -212,7 +232,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         F.slice(between, 1, F.size("__found")), F.transform("__found", replaced), lambda a, b: F.array(a, b))), F.slice(between, -1, 1)), "")
     return (
         rows.join(changed, "__row", "left").withColumn("__found", _found(F.col("text")))
-        .withColumn("__names", F.filter("__found", lambda n: n.rlike(_TITLE)))
+        .withColumn("__names", F.filter("__found", lambda n: kind_of(n) == "name"))
         .withColumn("__pattern", F.when(named, _untitled(F.col("__names"))))
         .withColumn("__found", F.when(named, F.regexp_extract_all("text", F.col("__pattern"), F.lit(0))).otherwise(F.col("__found")))
         .withColumn("text", F.when(F.size("__found") > 0, rewritten).otherwise(F.col("text")))
