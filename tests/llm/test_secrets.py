@@ -9,6 +9,7 @@ from wakeline.llm.secrets import OUTSIDE, REACH, SecretField, Stretch, document_
 
 # All credentials here are made up for the tests.
 TEXTS = [f'we met and then token = "{hashlib.sha1(bytes([k])).hexdigest()}" was set, as said. call 555-{k:04} or mail a{k}@b.example now' for k in range(40)]
+TEXTS += [f"the {w} of that {v} was said to be fine, and {v} too" for w in ("internationalisation", "Rechtsschutzversicherung", "incomprehensibilities") for v in ("counterrevolutionaries", "JavaScript", "YouTube", "getOwnPropertyNames")]
 TEXTS += [f"in {1900 + k} there were {k} of them, x = {k} and no more; see http://h.example/{k}/page" for k in range(60)]
 
 
@@ -51,6 +52,14 @@ def test_field_finds_what_no_pattern_describes(field):
     assert field.spans(["on 12 May 2024 call 555-0100, mail a@b.example or see http://h.example/a1/b2c3d4"]) == [[]]
 
 
+def test_field_finds_secrets_of_letters_only(field):
+    for secret, text in (("correcthorsebatterystaple", "the password is correcthorsebatterystaple and no more"), ("GhTkQzXwVbNmRpLsDyUoKe", "then we set GhTkQzXwVbNmRpLsDyUoKe as said")):
+        (found,) = field.spans([text])
+        assert [(text[a:b], kind) for a, kind, b in found] == [(secret, "field")]
+    ordinary = ["such internationalization of telecommunications was said to be good", "die Geschwindigkeitsbegrenzung gilt, the iPhone and JavaScript do not", "call getElementsByClassName on it"]
+    assert field.spans(ordinary) == [[], [], []]
+
+
 def test_stretches_decode_like_the_whole_text(field):
     for text in TEXTS[:3] + [" ".join(TEXTS[:4]), "a 1 b c d e f 2 g h i 3", "1", "x=1 " * 9 + "end"]:
         runs = stretches(text)

@@ -5,17 +5,19 @@ or inside of a secret or as outside, from its shape, its neighbours and the kind
 of text, and so adds secrets that no pattern describes.  It learns from the words
 that patterns mark in at most ``TRAIN_TEXTS`` texts, picked by a hash of their ids.
 
-Words without a digit or an equals sign all look alike.  Far from any other word
+Short words without a digit, an equals sign or a capital inside all look alike.  Far from any other word
 their best tag is outside, whatever follows, so Viterbi decoding runs over the
 stretches around the other words only; the result is that of the whole text.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import string
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,8 @@ TRAIN_TEXTS = 3000
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
 REACH = 2
 STEPS, RATE, PENALTY = 150, 0.3, 1e-3
-_TELLING = re.compile(r"[0-9=]+")
+# What sets a word apart: a digit, an equals sign, a capital after a small letter, or many letters.
+_TELLING = re.compile(r"[0-9=]+|[a-z][A-Z]|[^\W\d_]{16,}")
 _ALPHABET = string.ascii_letters + string.digits
 _EDGES = "\"'`,.;:()[]{}<>|"
 
@@ -56,14 +59,14 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
 def _shape(word: str) -> list[str]:
     """Features of a single word."""
     core = word.strip(_EDGES)
-    digits = sum(c.isdigit() for c in core)
-    if not digits and "=" not in word:
+    if not _TELLING.search(word):
         lower = core.lower()
         return ["named"] if any(x in lower for x in _NAMES) or lower.endswith("key") else ["plain"]
     kinds = f"{int(any('A' <= c <= 'Z' for c in core))}{int(any('a' <= c <= 'z' for c in core))}{int(any(not c.isalnum() for c in core))}"
+    digits, turns = sum(c.isdigit() for c in core), sum(a.islower() and b.isupper() for a, b in zip(core, core[1:]))
     counts = Counter(core)
     bits = -sum(n / len(core) * math.log2(n / len(core)) for n in counts.values()) if core else 0.0
-    return [f"length {min(len(core) // 4, 12)}", f"kinds {kinds}", f"digits {4 * digits // max(1, len(core))}", f"bits {int(2 * bits)}",
+    return [f"length {min(len(core) // 4, 12)}", f"kinds {kinds}", f"digits {4 * digits // max(1, len(core))}", f"bits {int(2 * bits)}", f"ascii {core.isascii()}", f"kinds {kinds} turns {8 * turns // max(1, len(core))}",
             f"long mix {len(core) >= 16 and bits > 3.2 and '@' not in core and '//' not in core}", f"ends {word[-1] in '=:'}", f"mail or link {'@' in core or '//' in core}"]
 
 
@@ -95,7 +98,7 @@ def _next_word(text: str, at: int, step: int) -> tuple[int, int] | None:
 
 
 def stretches(text: str) -> list[Stretch]:
-    """The stretches of words around those with a digit or an equals sign."""
+    """The stretches of words around the telling ones."""
     told: list[tuple[int, int]] = []
     for m in _TELLING.finditer(text):
         if not told or m.start() >= told[-1][1]:
@@ -217,30 +220,57 @@ class SecretField:
         return [sorted(f, key=lambda s: (s[0], s[1] == FOUND_BY_FIELD)) if any(s[1] == FOUND_BY_FIELD for s in f) else f for f in found]
 
 
+def _retold(text: str, marked: list[tuple[int, int]], draw: Callable[[int], str], lead: str | None = None) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` with drawn secrets in place of the marked ones, and where these are.
+
+    ``lead``, if given, replaces the name of a secret and the signs after it; it may hold the name.
+    """
+    out, spans, at = "", [], 0
+    for start, end in marked:
+        if start < at:
+            continue
+        value = re.split(r"[^A-Za-z0-9+/_.-]", text[start:end])[-1]
+        before = text[start:end - len(value)]
+        name = re.match("[A-Za-z_]+", before)
+        out += text[at:start]
+        spans.append((len(out), len(out)))
+        out += (before if lead is None or not name else lead.format(name[0])) + draw(len(value))
+        spans[-1] = (spans[-1][0], len(out))
+        at = end
+    return out + text[at:], spans
+
+
 def fit(texts: list[str]) -> SecretField:
     """A field that learns the words marked by the patterns.
 
-    Each such text comes a second time with its secrets redrawn from letters of
-    both cases and digits, so the field learns more than the alphabets of the patterns.
+    Texts with secrets come again with others in their place, so the field learns more
+    than the alphabets and signs of the patterns: letters of both cases and digits, letters
+    only, and words of the text written together.
     """
     runs, tags, random = [], [], np.random.default_rng(11)
-    known = [(text, [(start, end) for start, _, end in pattern_spans(text)]) for text in texts]
-    redrawn = []
-    for text, marked in known:
-        letters = list(text)
-        for start, end in marked:
-            first = max(start, end - len(re.split(r"[^A-Za-z0-9+/_.-]", text[start:end])[-1]))
-            letters[first:end] = random.choice(list(_ALPHABET), end - first)
-        if marked:
-            redrawn.append(("".join(letters), marked))
-    for text, marked in known + redrawn:
+
+    def learn(text: str, marked: list[tuple[int, int]], every: bool = True, secret: bool = True) -> None:
         for run in stretches(text):
             row: list[int] = []
             for a, b in run.places:
                 inside = any(a < end and start < b for start, end in marked) and _shape(text[a:b])[0] not in ("plain", "named") and b - a > 3
                 row.append((INSIDE if row and row[-1] != OUTSIDE else BEGIN) if inside else OUTSIDE)
-            runs.append(run)
-            tags.append(row)
+            if every or BEGIN in row:
+                runs.append(run)
+                tags.append(row if secret else [OUTSIDE] * len(row))
+
+    drawn = lambda letters: lambda size: "".join(random.choice(list(letters), size))
+    for text in texts:
+        marked = [(start, end) for start, _, end in pattern_spans(text)]
+        learn(text, marked)
+        if marked:
+            words = re.findall("[a-z]{3,9}", text) or ["word"]
+            learn(*_retold(text, marked, drawn(_ALPHABET)))
+            for lead in (None, "{} is ", ""):
+                learn(*_retold(text, marked, lambda _: drawn(string.ascii_letters)(random.integers(16, 41)), lead), every=False)
+            # Words written together are secrets only where they are called so.
+            for lead, case in itertools.product((None, "{} is ", ""), (str, str.capitalize)):
+                learn(*_retold(text, marked, lambda _: case("".join(random.choice(words, random.integers(3, 7)))), lead), every=False, secret=lead != "")
     field = SecretField(sorted({x for r in runs for fs in r.features for x in fs}))
     speeds = [np.zeros_like(field.weights), np.zeros((3, 3))]
     for _ in range(STEPS if runs else 0):
