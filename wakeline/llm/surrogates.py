@@ -52,8 +52,8 @@ ENTITY = "|".join([
     r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9A-Za-z])",
     r"(?<![0-9A-Za-z+])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z])",
     rf"(?<![\p{{L}}-])(?:(?:{_ANY_TITLE})\.? )+{_NAME}(?:{_FAMILY})?",
-    rf"(?<![\p{{L}}-]){_GIVEN}{_FAMILY}",
-    rf"(?<=(?:{_INTRODUCED}) ){_NAME}(?:{_FAMILY})?",
+    rf"(?=\p{{Lu}})(?<![\p{{L}}-]){_GIVEN}{_FAMILY}",
+    rf"(?=\p{{Lu}})(?<=(?:{_INTRODUCED}) ){_NAME}(?:{_FAMILY})?",
 ])
 # Texts without any of these hold no entity.
 _SIGN = rf"[0-9@]|(?:{_ANY_TITLE})\.? \p{{Lu}}|{_GIVEN} \p{{Lu}}|(?:{_INTRODUCED}) \p{{Lu}}"
