@@ -5,7 +5,7 @@ from zlib import crc32
 
 import numpy as np
 
-from wakeline.llm.language_model import CONTEXTS, Model, Seating, document_scores, text_scores
+from wakeline.llm.language_model import CONTEXTS, DISCOUNT, STRENGTH, Model, Seating, document_scores, text_scores
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -58,3 +58,22 @@ def test_order_matters_and_odd_rows_survive(spark):
     check([r for r in got.values() if r.doc_id is not None], {i: t for i, t, _ in rows})
     assert text_scores(docs.limit(0)).count() == 0
     assert [r.n_known for r in text_scores(docs.where("held_out")).collect()] == [0] * 4
+
+
+def test_every_word_before_sets_its_own_context(spark):
+    # Invented words w1 to w600 in steps of k, so that no word follows another one twice: each pair has one table.
+    texts = {k: " ".join(f"w{k * j % 601}" for j in range(1, 601)) for k in range(1, 13)}
+    texts |= {100: "w5 w6 w8 w7", 101: "w1 new w3 w9 w9", 102: "", 103: "w600 w599 w3 " * 40}
+    got = {r.doc_id: r for r in text_scores(spark.createDataFrame([(i, t, i >= 100) for i, t in texts.items()], "doc_id long, text string, held_out boolean")).collect()}
+    learned = [tokens(t) for i, t in texts.items() if i < 100]
+    pairs, counts = Counter(p for t in learned for p in zip([None, *t], t)), Counter(w for t in learned for w in t)
+    assert set(pairs.values()) == {1}
+    total, d = sum(counts.values()), DISCOUNT
+
+    def probability(before, word):
+        parent = (counts[word] - d if counts[word] else STRENGTH + d * len(counts)) / (STRENGTH + total)
+        return ((1 - d) * pairs[before, word] + (STRENGTH + d * counts[before]) * parent) / (STRENGTH + counts[before])
+
+    for i, text in texts.items():
+        own = tokens(text)
+        assert math.isclose(got[i].score, sum(math.log10(probability(b, w)) for b, w in zip([None, *own], own)), rel_tol=1e-9)
