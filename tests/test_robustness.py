@@ -68,6 +68,31 @@ def test_tied_versions_stage_alike_in_one_batch_or_two(spark, small_dir, tmp_pat
     assert staging.read_staging(spark, f"{tmp_path}/one").collect() == staging.read_staging(spark, f"{tmp_path}/three").collect() == want
 
 
+def test_a_merge_rewrites_only_days_with_a_newer_version(spark, tmp_path):
+    """New reports are appended and repeated or older ones change no file; a newer version replaces its report, also without a vessel."""
+    def reports(*keys):
+        values = {"longitude": 28.9, "latitude": 41.0, "position_accuracy": True, "raim": False, "cog": 10.0, "sog": 1.0}
+        made = [values | {"user_id": vessel, "produced_at": dt.datetime(2024, 3, day, 8), "consumed_at": dt.datetime(2024, 3, day, 9, minute)}
+                for vessel, day, minute in keys]
+        return spark.createDataFrame([tuple(r.get(c, 1) for c in RAW_SCHEMA.fieldNames()) for r in made], RAW_SCHEMA)
+
+    def files():
+        return {str(f) for f in tmp_path.glob("stg/month=*/day=*/*.parquet")}
+
+    first = reports(("1", 1, 5), ("2", 1, 5), ("1", 2, 5), (None, 3, 5))
+    merge_staged_batch(spark, first, f"{tmp_path}/stg")
+    before = files()
+    merge_staged_batch(spark, reports(("1", 1, 5), ("2", 1, 4), ("3", 1, 5), ("3", 2, 5)), f"{tmp_path}/stg")
+    appended = files()
+    assert before < appended
+    merge_staged_batch(spark, reports(("1", 1, 6), ("4", 2, 5), (None, 3, 6)), f"{tmp_path}/stg")
+    kept = {f for f in appended if "day=2024-03-02" in f}
+    assert kept < files() and appended & files() == kept
+    stored = staging.read_staging(spark, f"{tmp_path}/stg").select("user_id", F.dayofmonth("produced_at"), F.minute("consumed_at")).collect()
+    assert sorted(map(str, map(tuple, stored))) == sorted(map(str, [
+        ("1", 1, 6), ("2", 1, 5), ("3", 1, 5), ("1", 2, 5), ("3", 2, 5), ("4", 2, 5), (None, 3, 6)]))
+
+
 def test_tables_without_rows(spark, small_dir, tmp_path):
     raw, none = read_raw(spark, small_dir), spark.createDataFrame([], RAW_SCHEMA)
     staged, landed, last = f"{tmp_path}/staged", f"{tmp_path}/raw", f"{tmp_path}/last"

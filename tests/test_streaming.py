@@ -19,6 +19,8 @@ from wakeline.session import new_work_dir
 from wakeline.sources.feed import default_area
 from wakeline.sources.tables import read_input, read_raw
 from wakeline.sources.topic import decode_records
+from wakeline.streaming import replay
+from wakeline.streaming.batches import each_batch, start
 from wakeline.streaming.ingest import (
     feed_to_topic, read_envelope_files, read_topic_files, start_direct_raw, start_feed, start_topic_ingest,
 )
@@ -65,6 +67,21 @@ def test_staging_stream_equals_batch(spark, tables):
     assert rows(read_staging(spark, f"{root}/stg"), cols) == rows(stage_reports(raw), cols)
 
 
+@pytest.mark.parametrize("count", [400, 20])
+def test_rows_land_in_order(spark, tmp_path, count):
+    """Chunks arrive in order and in equal numbers of files, also if there are fewer rows than files."""
+    rows_ = spark.range(count, numPartitions=3).select((F.lit(count) - F.col("id")).alias("id"), F.lit("x").alias("text"))
+    replay.land_in_order(rows_, ["id"], f"{tmp_path}/landing")
+    batches = {}
+    stream = read_files(spark, f"{tmp_path}/landing", rows_.schema, replay.FILES)
+    run(start(each_batch(stream, lambda batch, i: batches.update({i: [r.id for r in batch.select("id").collect()]})), f"{tmp_path}/checkpoint", True))
+    got = [batches[i] for i in sorted(batches)]
+    assert sorted(sum(got, [])) == list(range(1, count + 1))
+    if count == 400:
+        assert len(got) == replay.CHUNKS
+        assert all(max(a) < min(b) for a, b in zip(got, got[1:]))
+
+
 def test_staging_stream_converges_in_any_order(spark, tables):
     # Newest deliveries first: the merge keeps the latest version whatever the arrival order.
     root = new_work_dir(spark, "t-staging-reverse")

@@ -46,12 +46,21 @@ class StopOnce:
 def land_in_order(rows: DataFrame, order: list[str | Column], path: str, chunks: int = CHUNKS) -> None:
     """Write ``rows`` as files that arrive in ``order``, ``FILES`` of them per chunk.
 
-    Chunks come from range partitioning, so no task sorts everything; they are
-    checkpointed so that every chunk is cut from the same split.
+    The rows are shuffled once: range partitioning gives every file its part of the
+    order, so no task holds a whole chunk.  They are kept so that every chunk is cut
+    from the same split.
     """
-    chunked = rows.repartitionByRange(chunks, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
-    for chunk in range(chunks):
-        chunked.where(F.col("_chunk") == chunk).drop("_chunk").repartition(FILES).write.mode("append").parquet(path)
+    ranges = rows.repartitionByRange(chunks * FILES, *order).withColumn("_range", F.spark_partition_id()).persist()
+    try:
+        # Very few or equal rows leave ranges empty; those of a chunk are then dealt out to its files.
+        filled = ranges.select("_range").distinct().count() == chunks * FILES
+        for chunk in range(chunks):
+            landed = ranges.where(F.col("_range").between(chunk * FILES, (chunk + 1) * FILES - 1)).drop("_range")
+            # Partitioned writes leave no empty file, which would count as one of the chunk's.
+            writer = landed.withColumn("chunk", F.lit(chunk)).write.partitionBy("chunk") if filled else landed.repartition(FILES).write
+            writer.mode("append").parquet(path)
+    finally:
+        ranges.unpersist()
 
 
 def replay(start: Callable[[AfterBatch | None], StreamingQuery], stop_in: int | None = CHUNKS // 2) -> None:
@@ -81,10 +90,10 @@ def ingest_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_staged_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows streamed in table order, staged and merged into the staging table per batch; stopped and resumed."""
+    """Raw rows streamed as the table received them, staged and merged into the staging table per batch; stopped and resumed."""
     root = new_work_dir(spark, "staging-stream")
-    raw = read_raw(spark, tables_dir).withColumn("_row", F.monotonically_increasing_id())
-    land_in_order(raw, ["_row"], f"{root}/landing")
+    # Spark reads the files of a large table in any order, so the ingest clock tells the order of the rows.
+    land_in_order(read_raw(spark, tables_dir), ["consumed_at"], f"{root}/landing")
     replay(lambda after_batch: start_staging_stream(
         read_files(spark, f"{root}/landing", RAW_SCHEMA, FILES), f"{root}/stg_position_reports",
         f"{root}/checkpoint", available_now=True, after_batch=after_batch))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.latest import latest_value
-from wakeline.operators.upsert import upsert_table
+from wakeline.operators.upsert import merge_latest, upsert_table
 from wakeline.plans.last_position import VALUE_COLUMNS
 from wakeline.plans.staging import STAGED_PARTITIONS, stage_reports, staged_version
 from wakeline.schemas import (
@@ -37,7 +37,7 @@ def read_files(spark: SparkSession, path: str, schema, files_per_batch: int | No
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.fieldNames())
 
 
 # --------------------------------------------------------------------------------------
@@ -46,8 +46,7 @@ def read_files(spark: SparkSession, path: str, schema, files_per_batch: int | No
 def merge_staged_batch(spark: SparkSession, batch: DataFrame, staging_path: str) -> None:
     """Stage one batch of raw rows and merge it into the staging table, latest version winning."""
     staged = stage_reports(batch.select(*[f.name for f in RAW_SCHEMA.fields]))
-    upsert_table(spark, staging_path, staged, REPORT_KEY, STAGED_COLUMNS, "produced_at",
-                 STAGED_PARTITIONS, ["user_id"], keep_latest=staged_version())
+    merge_latest(spark, staging_path, staged, REPORT_KEY, STAGED_COLUMNS, staged_version(), "produced_at", STAGED_PARTITIONS)
 
 
 def start_staging_stream(raw_stream: DataFrame, staging_path: str, checkpoint: str,
