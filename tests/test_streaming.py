@@ -82,6 +82,14 @@ def test_rows_land_in_order(spark, tmp_path, count):
         assert all(max(a) < min(b) for a, b in zip(got, got[1:]))
 
 
+def test_large_landed_files_are_read_by_several_tasks(spark, tmp_path):
+    texts = spark.range(60_000).select("id", F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(16)]).alias("text"))
+    replay.land_in_order(texts, ["id"], f"{tmp_path}/landing", chunks=1)
+    landed = spark.read.parquet(f"{tmp_path}/landing")
+    assert len(landed.inputFiles()) == replay.FILES
+    assert landed.groupBy(F.spark_partition_id()).count().count() > replay.FILES
+
+
 def test_staging_stream_converges_in_any_order(spark, tables):
     # Newest deliveries first: the merge keeps the latest version whatever the arrival order.
     root = new_work_dir(spark, "t-staging-reverse")

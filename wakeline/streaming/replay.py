@@ -29,6 +29,8 @@ from wakeline.streaming.summaries import WINDOW_COLUMNS, read_files, start_hourl
 
 # Micro-batches of a replay, and files of a batch, written and read in parallel.
 CHUNKS, FILES = 8, 4
+# Bytes of a row group of these files: Spark divides a large file among tasks by row groups, and a batch has few files.
+ROW_GROUP = 8 << 20
 
 
 class StopOnce:
@@ -58,7 +60,7 @@ def land_in_order(rows: DataFrame, order: list[str | Column], path: str, chunks:
             landed = ranges.where(F.col("_range").between(chunk * FILES, (chunk + 1) * FILES - 1)).drop("_range")
             # Partitioned writes leave no empty file, which would count as one of the chunk's.
             writer = landed.withColumn("chunk", F.lit(chunk)).write.partitionBy("chunk") if filled else landed.repartition(FILES).write
-            writer.mode("append").parquet(path)
+            writer.mode("append").option("parquet.block.size", ROW_GROUP).parquet(path)
     finally:
         ranges.unpersist()
 
